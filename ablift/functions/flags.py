@@ -54,29 +54,31 @@ def flag_value(value: Column) -> Column:
     )
 
 
-def with_flags(df: DataFrame, payload_col: str = "ampl_user_data", out_col: str = "flags") -> DataFrame:
-    """Add ``out_col`` (``map<string, boolean>``) parsed from ``payload_col``.
+def flags_column(payload: Column) -> Column:
+    """``map<string, boolean>`` parsed from a payload column (null when invalid).
 
-    Two projections keep the per-entry conversion from being evaluated again
-    inside the duplicate-key filter.
+    A single fold over the entries in source order; each entry replaces an
+    earlier one with the same stripped key, so the later key wins.  The fold
+    references nothing outside its lambda, so the JSON is parsed once.
     """
-    tmp = "__flag_entries"
     entries = F.transform(
-        F.map_entries(parsed_payload(F.col(payload_col))),
+        F.map_entries(parsed_payload(payload)),
         lambda e: F.struct(
             F.btrim(e["key"], F.lit("$")).alias("key"), flag_value(e["value"]).alias("value")
         ),
     )
-    staged = df.withColumn(tmp, entries)
-    arr = F.col(tmp)
-    # Keep an entry only when no later entry has the same stripped key.
-    last_wins = F.filter(
-        arr,
-        lambda e, i: ~F.exists(
-            F.slice(arr, i + 2, F.size(arr) - i - 1), lambda later: later["key"] == e["key"]
+    empty = F.create_map().cast("map<string,boolean>")
+    return F.aggregate(
+        entries, empty,
+        lambda acc, e: F.map_concat(
+            F.map_filter(acc, lambda k, v: k != e["key"]), F.create_map(e["key"], e["value"])
         ),
     )
-    return staged.withColumn(out_col, F.map_from_entries(last_wins)).drop(tmp)
+
+
+def with_flags(df: DataFrame, payload_col: str = "ampl_user_data", out_col: str = "flags") -> DataFrame:
+    """Add ``out_col`` (``map<string, boolean>``) parsed from ``payload_col``."""
+    return df.withColumn(out_col, flags_column(F.col(payload_col)))
 
 
 def experiment_flags(flags: Column, prefix: str = "exp") -> Column:

@@ -32,15 +32,15 @@ class Load:
     # raw tables
     @cached_property
     def snapshots(self) -> DataFrame:
-        return tables.snapshots(self.spark, self.folder)
+        return tables.spread(tables.snapshots(self.spark, self.folder))
 
     @cached_property
     def messages(self) -> DataFrame:
-        return tables.messages(self.spark, self.folder)
+        return tables.spread(tables.messages(self.spark, self.folder))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return tables.payments(self.spark, self.folder)
+        return tables.spread(tables.payments(self.spark, self.folder))
 
     @cached_property
     def effects(self) -> DataFrame:
