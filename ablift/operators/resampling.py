@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablift.functions import sampling
+from ablift.operators import ranks
 from ablift.operators.metrics import GROUP
 
 SEED = 8
@@ -124,20 +125,21 @@ def _blocks_per_group(counts: DataFrame, keys: list[str], target: int) -> DataFr
     return F.broadcast(sizes.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("__k") / target)).cast("int").alias("n_blocks")))
 
 
-def range_blocks(counts: DataFrame, keys: list[str], target: int = BLOCK_TARGET, fine: int = 256) -> DataFrame:
-    """``block``: value-range index, about ``target`` distinct values per block."""
+def range_blocks(counts: DataFrame, keys: list[str], target: int = BLOCK_TARGET) -> DataFrame:
+    """``block``: value-range index, about ``target`` distinct values per block.
+
+    Blocks come from the exact rank of each distinct value, so they, and the
+    draws that depend on them, are the same whatever the partitioning.
+    """
     nb = _blocks_per_group(counts, keys, target)
     joined = counts.join(nb, keys)
-    multi = joined.where(F.col("n_blocks") > 1)
-    bounds = multi.groupBy(*keys).agg(
-        F.percentile_approx("value", [i / fine for i in range(1, fine)], 10_000).alias("__b")
-    )
-    fine_idx = F.size(F.filter("__b", lambda b: b < F.col("value")))
-    ranged = multi.join(F.broadcast(bounds), keys).withColumn(
-        "block", F.floor(fine_idx * F.col("n_blocks") / F.lit(fine)).cast("int")
-    ).drop("__b")
     single = joined.where(F.col("n_blocks") <= 1).withColumn("block", F.lit(0))
-    return single.unionByName(ranged).drop("n_blocks")
+    multi = joined.where(F.col("n_blocks") > 1)
+    ranked = ranks.running_below(multi.withColumn("__one", F.lit(1)), keys, ["__one"])
+    ranked = ranked.join(multi.drop("__one"), [*keys, "value"])
+    block = F.floor(F.col("__one_below") * F.col("n_blocks") / F.col("__one_total")).cast("int")
+    cols = [c for c in joined.columns]
+    return single.unionByName(ranked.withColumn("block", block).select(*cols, "block")).drop("n_blocks")
 
 
 def hash_blocks(counts: DataFrame, keys: list[str], target: int = BLOCK_TARGET) -> DataFrame:
