@@ -170,7 +170,7 @@ def t_test_pooled(spark: SparkSession, folder: str) -> DataFrame:
 def t_test_compat(spark: SparkSession, folder: str) -> DataFrame:
     load = Load(spark, folder)
     analysis = Analysis(load.user_metrics_compat, load.min_effects(), compat=True)
-    return run_tests(analysis, ["t_test"])
+    return run_tests(analysis, ["t_test"]).drop("sufficient")
 
 
 def revenue_lift_ttest(spark: SparkSession, folder: str) -> DataFrame:
