@@ -36,15 +36,17 @@ def metric_effects(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EFFECTS)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None,
+           keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Spread a scan over the cluster when it yields too few input splits.
 
     A single large file or row group is read by one task; parsing it there
-    would leave the other cores idle.  Only then are the rows redistributed
-    (a round-robin shuffle); a scan with enough splits is left untouched,
-    so large inputs pay nothing.
+    would leave the other cores idle.  Only then are the rows redistributed,
+    hashed on the row's file position (deterministic, no sort); a scan with
+    enough splits is left untouched, so large inputs pay nothing.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        cols = [c for c in keys if c in df.columns]
+        return df.repartition(target, *cols) if cols else df.repartition(target)
     return df
