@@ -27,7 +27,8 @@ from ablift.sources.tables import read_table
 KEY_BYTES = 32
 PLACE_BITS = 26
 STEP = 0x5851F42D4C957F2D
-BLOCK_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20  # of text at once: the search needs a hundred times as much memory
+BLOCK_BYTES = 256 << 10
 
 
 def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -91,7 +92,7 @@ def repeated_starts(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.nd
     rank, reach, total = text, 1, len(text)
     while True:  # sort suffixes by twice as many signs each time
         key = rank * (total + 300) + np.append(rank[reach:], np.zeros(min(reach, total), np.int64)) if reach < total else rank
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(total, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) != 0]))
         if rank[order[-1]] == total - 1:
@@ -99,17 +100,17 @@ def repeated_starts(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.nd
         reach *= 2
 
     # Suffixes i - 1 and i share n + 1 signs if they begin alike and what follows shares n.
-    follow = rank[np.minimum(order + 1, total - 1)]
+    follow = rank[np.minimum(order + 1, total - 1)].astype(np.int32)
     apart = np.ones(total, bool)
     apart[1:] = text[order[1:]] != text[order[:-1]]
-    alike = np.flatnonzero(~apart)
+    alike = np.flatnonzero(~apart).astype(np.int32)
+    above, below = follow[alike - 1], follow[alike]
     for _ in range(length - 1):
-        borders = np.cumsum(apart)
-        parted = borders[follow[alike]] != borders[follow[alike - 1]]
-        apart[alike[parted]] = True
-        alike = alike[~parted]
-        if not len(alike):
-            break
+        borders = np.cumsum(apart, dtype=np.int32)
+        parted = borders.take(below) != borders.take(above)
+        if parted.any():
+            apart[alike[parted]] = True
+            alike, above, below = alike[~parted], above[~parted], below[~parted]
     group = np.cumsum(apart) - 1
     earliest = np.minimum.reduceat(order, np.flatnonzero(apart))
     later = np.sort(order[order > earliest[group]])
@@ -121,7 +122,7 @@ def file_stretches(docs: DataFrame, length: int) -> DataFrame:
     """Stretches of all documents; those that repeat within a slice of the scan are ``done``, as ranges to remove."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=4 << 20):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             batch = batch.take(pc.sort_indices(batch, sort_keys=[("doc_id", "ascending")]))
             ids = batch.column("doc_id").to_numpy()
             texts = [(t or "").encode() for t in batch.column("text").to_pylist()]

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Two spaces and then more white space belong together, which cutting at each space would miss.
 LONG_GAP = "  ([^\\x21-\\x7e]|$)"
-REMEMBERED_WORDS = 500_000
-SLICE_BYTES = 16 << 20
+REMEMBERED_WORDS = 400_000
+SLICE_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str) -> str:
