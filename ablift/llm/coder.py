@@ -17,7 +17,7 @@ SLOTS = 4096  # remembered contexts of each order in a block
 SCALE = 16  # shares are 16-bit fractions
 MOST = (30_000, 18_000)  # largest shares of the order-2 and the order-1 prediction
 REFRESH = 16  # ids between updates of the order-0 shares
-LOW_HALF = np.uint64(0xFFFFFFFF)
+LOW_HALF, BORDER = np.uint64(0xFFFFFFFF), np.uint64(1 << 32)
 HALF, SHIFT = np.uint64(32), np.uint64(SCALE)
 
 # Id ranges of growing width, as ids of a merged vocabulary grow rarer.
@@ -86,7 +86,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
             at = low[small]
             out[small, used[small]] = at >> HALF
             used[small] += 1
-            size[small] = np.minimum(size[small], LOW_HALF - (at & LOW_HALF)) << HALF
+            size[small] = np.minimum(size[small], BORDER - (at & LOW_HALF)) << HALF
             low[small] = at << HALF
 
     for column in ids.T.astype(np.int64):
@@ -128,7 +128,7 @@ def decode_blocks(blocks: list[bytes], length: int) -> np.ndarray:
     def settle() -> None:
         small = np.flatnonzero(size <= LOW_HALF)
         if len(small):
-            size[small] = np.minimum(size[small], LOW_HALF - (place[small] & LOW_HALF)) << HALF
+            size[small] = np.minimum(size[small], BORDER - (place[small] & LOW_HALF)) << HALF
             place[small] <<= HALF
             code[small] = code[small] << HALF | words[small, np.minimum(used[small], words.shape[1] - 1)]
             used[small] += 1
