@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 LONGEST_WORD = 40  # longer runs of letters are scored in parts, which keeps products within double precision
 LONGEST_PIECE = 12
 LETTERS = regex.compile(rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{LONGEST_WORD - 1}}}")
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 
 def letter_pieces(vocabulary: str) -> dict[str, int]:
@@ -166,7 +166,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         table = np.zeros((REMEMBERED_WORDS, len(model.languages)), np.float32)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=4 << 20):
             codes, starts, distinct = split_words(batch.column("text"))
             runs = [LETTERS.findall(w) for w in distinct]
             new = list({r for found in runs for r in found if r not in known})
