@@ -23,64 +23,52 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
 _TINY = 1e-300
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 _erfc = np.vectorize(math.erfc, otypes=[float])
 
 
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray, max_iter: int = 20000) -> np.ndarray:
-    """Continued fraction of the incomplete beta (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    active = np.ones(x.shape, dtype=bool)
-    for m in range(1, max_iter + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = np.where(active, h * d * c, h)
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = np.where(active, h * delta, h)
-        active &= np.abs(delta - 1.0) > _EPS
-        if not active.any():
-            break
-    return h
+def _stirling_rest(x: np.ndarray) -> np.ndarray:
+    """What Stirling's formula leaves out of ln Gamma(x), for x >= 10 (DLMF 5.11.1)."""
+    return 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7)
+
+
+def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """ln B(a, b); the large terms cancel on paper, not in floating point."""
+    small, large = np.minimum(a, b), np.maximum(a, b)
+    big = np.maximum(large, 10.0)
+    asymptotic = (_lgamma(small) + _stirling_rest(big) - _stirling_rest(big + small)
+                  - (big - 0.5) * np.log1p(small / big) - small * np.log(big + small) + small)
+    return np.where(large >= 10, asymptotic, _lgamma(small) + _lgamma(large) - _lgamma(small + large))
+
+
+def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of DLMF 8.17.22, from its tail upwards."""
+    terms = int(60 + 6 * math.sqrt(max(a.max(), b.max())))
+    value = np.ones_like(x)
+    for m in range(terms, -1, -1):
+        if m:
+            even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        value = 1 + odd / value
+        if m:
+            value = 1 + even / value
+    return 1 / value
 
 
 def betainc(a, b, x) -> np.ndarray:
     """Regularized incomplete beta I_x(a, b) for arrays (NaN where undefined)."""
     a, b, x = np.broadcast_arrays(np.asarray(a, float), np.asarray(b, float), np.asarray(x, float))
-    out = np.full(x.shape, np.nan)
-    ok = np.isfinite(a) & np.isfinite(b) & np.isfinite(x) & (a > 0) & (b > 0) & (x >= 0) & (x <= 1)
-    out[ok & (x == 0)] = 0.0
-    out[ok & (x == 1)] = 1.0
-    inner = ok & (x > 0) & (x < 1)
+    valid = np.isfinite(a + b + x) & (a > 0) & (b > 0) & (x >= 0) & (x <= 1)
+    out = np.where(valid, x, np.nan)  # right at 0 and 1
+    inner = valid & (x > 0) & (x < 1)
     if inner.any():
-        ai, bi, xi = a[inner], b[inner], x[inner]
-        log_bt = _lgamma(ai + bi) - _lgamma(ai) - _lgamma(bi) + ai * np.log(xi) + bi * np.log1p(-xi)
-        bt = np.exp(log_bt)
-        direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-        res = np.empty(xi.shape)
-        if direct.any():
-            res[direct] = bt[direct] * _betacf(ai[direct], bi[direct], xi[direct]) / ai[direct]
-        flip = ~direct
-        if flip.any():
-            res[flip] = 1.0 - bt[flip] * _betacf(bi[flip], ai[flip], 1.0 - xi[flip]) / bi[flip]
-        out[inner] = np.clip(res, 0.0, 1.0)
+        p, q, y = a[inner], b[inner], x[inner]
+        front = np.exp(p * np.log(y) + q * np.log1p(-y) - log_beta(p, q))
+        mirrored = y > (p + 1) / (p + q + 2)  # the fraction converges fast below the mean
+        p, q, y = np.where(mirrored, q, p), np.where(mirrored, p, q), np.where(mirrored, 1 - y, y)
+        part = front * _beta_fraction(p, q, y) / p
+        out[inner] = np.clip(np.where(mirrored, 1 - part, part), 0, 1)
     return out
 
 

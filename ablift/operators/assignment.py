@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 ELIGIBLE, SWITCHED, PARTLY_UNASSIGNED = "eligible", "switched", "partly_unassigned"
 
-# Upper bound on distinct experiment names expanded per snapshot row.
-MAX_EXPERIMENTS = 10_000
-
 
 def list_experiments(parsed: DataFrame, prefix: str = "exp") -> DataFrame:
     """Every parsed key starting with ``prefix`` with its row and non-null counts.
@@ -32,24 +29,15 @@ def list_experiments(parsed: DataFrame, prefix: str = "exp") -> DataFrame:
     )
 
 
-def experiment_names(experiments: DataFrame, limit: int = MAX_EXPERIMENTS) -> list[str]:
-    """Names of ``list_experiments`` as a sorted driver-side list, size-checked.
+def encode_arm(latest: DataFrame, experiments: DataFrame) -> DataFrame:
+    """One row per (experiment, user-day) with arm -1, 0 or 1.
 
-    The list grows with the number of experiments, never with rows; like the
-    values of a pivot it is metadata the plan needs.
+    ``experiments`` names them in its column ``experiment``; every user-day meets
+    one row that holds all the names.
     """
-    names = [r[0] for r in experiments.select("experiment").limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} experiment names; raise the limit explicitly")
-    return sorted(names)
-
-
-def encode_arm(latest: DataFrame, names: list[str]) -> DataFrame:
-    """One row per (experiment, user-day) with arm -1, 0 or 1."""
-    if not names:
-        return latest.sparkSession.createDataFrame([], "experiment string, user_id bigint, date date, arm int")
-    exp = F.explode(F.array(*[F.lit(n) for n in names])).alias("experiment")
-    rows = latest.select("user_id", "date", "flags", exp)
+    names = experiments.agg(F.sort_array(F.collect_set("experiment")).alias("names"))
+    rows = latest.select("user_id", "date", "flags").crossJoin(names)
+    rows = rows.select("user_id", "date", "flags", F.explode("names").alias("experiment"))
     arm = F.coalesce(F.try_element_at("flags", F.col("experiment")).cast("int"), F.lit(-1))
     return rows.select("experiment", "user_id", "date", arm.alias("arm"))
 

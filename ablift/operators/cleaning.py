@@ -54,13 +54,14 @@ def drop_unflagged(snapshots: DataFrame, prefix: str = "exp") -> DataFrame:
 
     ``flags`` keeps only the experiment entries whose value is not null.  This
     runs before choosing one snapshot per user-day, so a later unflagged
-    snapshot never hides an earlier flagged one.
+    snapshot never hides an earlier flagged one.  The flags pass through a
+    generator, which the filter cannot be pushed below: each payload is parsed once.
     """
     parsed = with_flags(snapshots.select("file_name", "line_no", "user_id", "ts", "ampl_user_data"))
     return (
         with_file_date(parsed)
         .select("file_name", "line_no", "user_id", "ts", "date",
-                experiment_flags(F.col("flags"), prefix).alias("flags"))
+                F.explode(F.array(experiment_flags(F.col("flags"), prefix))).alias("flags"))
         .where(F.size("flags") > 0)
     )
 
@@ -105,8 +106,11 @@ def dedup_payments(payments: DataFrame) -> DataFrame:
     return dated.groupBy("insert_id").agg(winner.alias("w")).select("insert_id", "w.*")
 
 
-def _micros(ts: F.Column) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def wall_clock_micros(ts: F.Column) -> F.Column:
+    """Microseconds since 1970 on the clock that ``ts`` shows, whatever the session's time zone."""
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return F.unix_date(ts.cast("date")).cast("long") * 86_400_000_000 + seconds.cast("long") * 1_000_000 + (
+        F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def debounce_payments(
@@ -133,7 +137,7 @@ def debounce_payments(
         raise ValueError("bucket_ms must be at least gap_ms")
     gap_us, width_us = gap_ms * 1000, bucket_ms * 1000
     cols = payments.columns
-    timed = payments.where(F.col("ts").isNotNull()).withColumn("__us", _micros(F.col("ts")))
+    timed = payments.where(F.col("ts").isNotNull()).withColumn("__us", wall_clock_micros(F.col("ts")))
     timed = timed.withColumn("__bucket", F.floor(F.col("__us") / F.lit(width_us)))
     home = timed.withColumn("__copy", F.lit(False))
     carried = (

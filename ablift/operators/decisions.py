@@ -62,10 +62,10 @@ def standard_reason(p: Column, lo: Column, hi: Column, dec: Column, alpha: float
     """Plain-words reason for a decision on a p-value and an interval."""
     return (
         F.when(_bad(p) | _bad(lo) | _bad(hi), F.lit("statistic undefined: an arm is too small or constant"))
-        .when(dec == REJECT, F.format_string("p value > alpha; %s > %s, no meaningful difference", fmt(p), F.lit(str(alpha))))
-        .when(dec == ACCEPT, F.format_string("p value <= alpha; %s <= %s; null value outside CI (%s, %s)",
+        .when(dec == REJECT, F.format_string("no effect shown: p = %s is above the level of %s", fmt(p), F.lit(str(alpha))))
+        .when(dec == ACCEPT, F.format_string("effect shown: p = %s is within the level of %s and the interval (%s, %s) leaves out 'no effect'",
                                              fmt(p), F.lit(str(alpha)), fmt(lo), fmt(hi)))
-        .otherwise(F.format_string("p value <= alpha; %s <= %s, but CI (%s, %s) holds the null value",
+        .otherwise(F.format_string("undecided: p = %s is within the level of %s, yet the interval (%s, %s) includes 'no effect'",
                                    fmt(p), F.lit(str(alpha)), fmt(lo), fmt(hi)))
     )
 

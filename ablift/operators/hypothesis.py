@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ablift.functions import distributions as dist
 from ablift.operators import decisions as dec
+from ablift.operators import resampling
 from ablift.operators.metrics import GROUP, arm_summary
 from ablift.operators.parametric import ALPHA
 
@@ -117,27 +118,20 @@ def mann_whitney_test(mwu: DataFrame, a12_boot: DataFrame, alpha: float = ALPHA,
     return _finish(stats, "mannwhitney", 0.5, alpha)
 
 
-def t_test_compat(samples: DataFrame, sizes_compat: DataFrame, boot_means_fn, alpha: float = ALPHA,
-                  replicates: int = 10_000, max_resamples: int = 200_000) -> DataFrame:
+def t_test_compat(samples: DataFrame, sizes_compat: DataFrame, alpha: float = ALPHA,
+                  replicates: int = resampling.REPLICATES, seed: int = resampling.SEED) -> DataFrame:
     """Pooled t-test of R' bootstrap means of B against R' of A.
 
-    R' = max(R, n_required) per group, capped at ``max_resamples``.  The
-    means are treated as observations, so t grows with sqrt(R'); this is
+    R' = max(R, n_required) per group.  The means are treated as observations, so t grows with sqrt(R'); this is
     the original test kept for comparison, not a valid test.
-    ``boot_means_fn(samples, reps_per_group)`` returns bootstrap means.
     """
     reps = sizes_compat.select(
-        *GROUP, F.least(F.lit(max_resamples), F.greatest(F.lit(replicates), F.coalesce("n_required", F.lit(0))))
-        .cast("int").alias("reps"), "n_required", "sufficient",
-    )
-    means = boot_means_fn(samples, reps)
-    moments = means.groupBy(*GROUP).agg(
-        F.count_if(F.col("arm") == 0).alias("r_a"), F.count_if(F.col("arm") == 1).alias("r_b"),
-        F.avg(F.when(F.col("arm") == 0, F.col("value"))).alias("m_a"),
-        F.avg(F.when(F.col("arm") == 1, F.col("value"))).alias("m_b"),
-        F.var_samp(F.when(F.col("arm") == 0, F.col("value"))).alias("v_a"),
-        F.var_samp(F.when(F.col("arm") == 1, F.col("value"))).alias("v_b"),
+        *GROUP, F.greatest(F.lit(replicates), F.coalesce("n_required", F.lit(0))).cast("long").alias("reps"), "n_required", "sufficient",
     )
+    moments = resampling.bootstrap_mean_moments(samples, reps, seed)
+    moments = moments.groupBy(*GROUP).agg(*[
+        F.max(F.when(F.col("arm") == arm, F.col(c))).alias(f"{c}_{x}") for arm, x in ((0, "a"), (1, "b")) for c in ("r", "m", "v")
+    ]).fillna(0, ["r_a", "r_b"])
     ra, rb = F.col("r_a").cast("double"), F.col("r_b").cast("double")
     df = ra + rb - 2
     se = F.sqrt(((ra - 1) * F.col("v_a") + (rb - 1) * F.col("v_b")) / df * (1 / ra + 1 / rb))
@@ -154,7 +148,7 @@ def t_test_compat(samples: DataFrame, sizes_compat: DataFrame, boot_means_fn, al
     decision = dec.decision(p, lo, hi, 0.0, alpha, F.col("sufficient"))
     base_reason = dec.standard_reason(p, lo, hi, dec.decision(p, lo, hi, 0.0, alpha), alpha)
     reason = F.when(~F.coalesce("sufficient", F.lit(False)), F.concat_ws("; ", F.format_string(
-        "not sufficient group sizes; group sizes a=%d b=%d; required sample size: %s",
+        "too few users for this test: %d in control and %d in treatment, where %s are needed",
         F.col("n_a"), F.col("n_b"), F.coalesce(F.col("n_required").cast("string"), F.lit("undefined"))),
         base_reason)).otherwise(base_reason)
     return joined.select(

@@ -99,7 +99,7 @@ def t_test(samples: DataFrame, sizes: DataFrame, equal_var: bool = False, alpha:
     reason = F.when(
         ~F.coalesce(F.col("sufficient"), F.lit(False)),
         F.concat_ws("; ", F.format_string(
-            "not sufficient group sizes; group sizes a=%d b=%d; required sample size: a=%s b=%s",
+            "too few users for this test: %d in control and %d in treatment, where %s and %s are needed",
             F.col("n_a"), F.col("n_b"),
             F.coalesce(F.col("n_required_a").cast("string"), F.lit("undefined")),
             F.coalesce(F.col("n_required_b").cast("string"), F.lit("undefined")),

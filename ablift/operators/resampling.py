@@ -42,6 +42,8 @@ REPLICATES = 10_000
 BLOCK_TARGET = 20_000
 # Values drawn per NumPy chunk (chunk x replicates weights in memory).
 CHUNK = 256
+# Counts drawn at once (replicates x values) by the exact-size resamples.
+DRAWN_CELLS = 10_000_000
 ARM_KEYS = [*GROUP, "arm"]
 
 
@@ -100,6 +102,36 @@ def bootstrap_sums(samples: DataFrame, replicates: int = REPLICATES, seed: int =
     return partial.groupBy(*ARM_KEYS, "replicate").agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx"))
 
 
+def bootstrap_mean_moments(samples: DataFrame, reps_per_group: DataFrame, seed: int = SEED, span: int = 20_000) -> DataFrame:
+    """(experiment, metric, arm, r, m, v): number, mean and variance of resampled means.
+
+    ``reps_per_group`` (experiment, metric, reps) says how many to draw.  A task draws
+    ``span`` replicates of one arm from its distinct values and returns their
+    moments only, so any number of replicates can be asked for.
+    """
+    def draw(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = int(pdf["first"].iloc[0])
+        count = int(min(span, pdf["reps"].iloc[0] + 1 - first))
+        pdf = pdf.sort_values("value")
+        rng = sampling.generator(seed, int(pdf["key"].iloc[0]) ^ first)
+        lam, values, sw, swx = pdf["c"].to_numpy(dtype=float), pdf["value"].to_numpy(dtype=float), np.zeros(count), np.zeros(count)
+        for rate, value in zip(lam, values):
+            weights = rng.poisson(rate, count)
+            sw += weights
+            swx += value * weights
+        means = swx[sw > 0] / sw[sw > 0]
+        center = means.mean() if len(means) else 0.0
+        return pdf[ARM_KEYS].head(1).assign(r=len(means), m=center, s=((means - center) ** 2).sum())
+
+    counts = arm_value_counts(samples, seed).join(reps_per_group.select(*GROUP, "reps"), GROUP)
+    spans = counts.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("reps").cast("long"), F.lit(span).cast("long"))))
+    parts = spans.groupBy(*ARM_KEYS, "first").applyInPandas(draw, "experiment string, metric string, arm int, r long, m double, s double")
+    n, mean = F.sum("r"), F.sum(F.col("r") * F.col("m")) / F.sum("r")
+    between = F.sum(F.col("r") * F.col("m") * F.col("m")) - n * mean * mean
+    return parts.where("r > 0").groupBy(*ARM_KEYS).agg(
+        n.alias("r"), mean.alias("m"), F.when(n > 1, (F.sum("s") + F.greatest(between, F.lit(0.0))) / (n - 1)).alias("v"))
+
+
 def bootstrap_arm_means(samples: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
     """R resampled means per (experiment, metric, arm)."""
     sums = bootstrap_sums(samples, replicates, seed)
@@ -245,14 +277,15 @@ def _level2(kind: str, replicates: int, seed: int, keys_cols: list[str]):
             s = alloc * vals[0]
         elif kind == "multinomial":
             p = counts / counts.sum()
-            for start in range(0, replicates, 1000):
-                part = rng.multinomial(alloc[start:start + 1000], p)
-                s[start:start + 1000] = part @ vals
+            step = max(1, DRAWN_CELLS // len(vals))
+            for start in range(0, replicates, step):
+                part = rng.multinomial(alloc[start:start + step], p)
+                s[start:start + step] = part @ vals
         else:
             for n in np.unique(alloc):
                 idx = np.flatnonzero(alloc == n)
-                draws = rng.multivariate_hypergeometric(counts, int(n), size=len(idx))
-                s[idx] = draws @ vals
+                for part in np.array_split(idx, len(idx) * len(vals) // DRAWN_CELLS + 1):
+                    s[part] = rng.multivariate_hypergeometric(counts, int(n), size=len(part)) @ vals
         out = pd.DataFrame({"replicate": np.arange(1, replicates + 1, dtype=np.int32), "s": s})
         for name in reversed(keys_cols):
             out.insert(0, name, first[name])

@@ -59,6 +59,8 @@ def histogram(values: DataFrame, keys: Sequence[str], edge_keys: Sequence[str] |
     edges = F.broadcast(_edge_stats(values, edge_keys).select(*edge_keys, "k", "bin_lo", "width"))
     counts = ranks.value_counts(values, keys).join(edges, edge_keys)
     b = F.least(F.col("k"), F.floor((F.col("value") - F.col("bin_lo")) / F.col("width")).cast("int") + 1)
+    edge = lambda n: F.col("bin_lo") + n * F.col("width")
+    b = b - (F.col("value") < edge(b - 1)).cast("int") + ((b < F.col("k")) & (F.col("value") >= edge(b))).cast("int")
     binned = counts.groupBy(*keys, b.alias("bin")).agg(F.sum("c").alias("count"))
     series = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).join(edges, edge_keys)
     bins = series.select(*keys, "n", "k", "bin_lo", "width", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"))

@@ -39,7 +39,7 @@ class Analysis:
 
     def __init__(self, samples: DataFrame, effects: DataFrame, replicates: int = resampling.REPLICATES,
                  seed: int = resampling.SEED, alpha: float = parametric.ALPHA, compat: bool = False,
-                 materialize: bool = True, max_resamples: int = 200_000):
+                 materialize: bool = True):
         self.raw_samples = samples
         self.effects = effects
         self.replicates = replicates
@@ -47,7 +47,6 @@ class Analysis:
         self.alpha = alpha
         self.compat = compat
         self.materialize = materialize
-        self.max_resamples = max_resamples
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Cut lineage with a reliable checkpoint in the shared folder."""
@@ -104,10 +103,7 @@ def _bootstrap(a: Analysis) -> DataFrame:
 
 def _t_test(a: Analysis) -> DataFrame:
     if a.compat:
-        def means(samples, reps):
-            sums = resampling.bootstrap_sums(samples, a.replicates, a.seed, "boot", reps)
-            return sums.where(F.col("sw") > 0).select(*GROUP, "arm", (F.col("swx") / F.col("sw")).alias("value"))
-        return hypothesis.t_test_compat(a.samples, a.sizes_compat, means, a.alpha, a.replicates, a.max_resamples)
+        return hypothesis.t_test_compat(a.samples, a.sizes_compat, a.alpha, a.replicates, a.seed)
     return parametric.t_test(a.samples, a.sizes, alpha=a.alpha)
 
 

@@ -96,7 +96,7 @@ def data_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_arm(spark: SparkSession, folder: str) -> DataFrame:
     load = Load(spark, folder)
-    return assignment.encode_arm(load.latest, assignment.experiment_names(load.experiments))
+    return assignment.encode_arm(load.latest, load.experiments)
 
 
 def assignments(spark: SparkSession, folder: str) -> DataFrame:

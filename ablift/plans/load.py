@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ablift.operators import assignment, cleaning, merge, metrics
+from ablift.session import checkpoint_root
 from ablift.sources import tables
 
 
@@ -61,7 +62,9 @@ class Load:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return cleaning.latest_snapshot(self.flagged)
+        # Several stages read these rows; the payloads are parsed for the first only.
+        checkpoint_root(self.spark)
+        return cleaning.latest_snapshot(self.flagged).checkpoint()
 
     @cached_property
     def latest_per_file(self) -> DataFrame:
@@ -106,13 +109,13 @@ class Load:
     def user_metrics_compat(self) -> DataFrame:
         """Samples from the join-before-sum merge, one row per snapshot file.
 
-        Arms still come from the per-day snapshots; the revenue and message
+        Arms come from the same snapshots, one per file; the revenue and message
         totals carry the fan-out of the compat merge.
         """
         days = self.user_days_compat.withColumnRenamed("file_name", "_file")
         return metrics.user_metrics(
             days.withColumn("payment_rows", F.lit(None).cast("bigint")),
-            self.assignments, [self.metrics[n] for n in ("arpu", "messages", "user_retention")],
+            assignment.assignments(self.latest_per_file), [self.metrics[n] for n in ("arpu", "messages", "user_retention")],
         )
 
     def min_effects(self) -> DataFrame:
