@@ -98,28 +98,63 @@ def sign_texts(docs: DataFrame, words: int) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(sign, "doc_id long, content binary, bands array<long>")
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts to compare, out of all that share a band.
+def band_members(signed: DataFrame) -> DataFrame:
+    """``doc_id``, ``band``, ``key`` and group size ``count`` of all texts that share a band."""
+    entries = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    return entries.join(entries.groupBy("band", "key").count().where("count > 1"), ["band", "key"])
+
+
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of the most typical texts of each band's group with all its members.
 
-    A text that shares many bands with many others is typical of its group.  The most
-    typical ones of each band's group are compared with all its members, so
-    the pairs grow with the members, not with their square.
+    A text that shares many bands with many others is typical of its group.  The
+    pairs grow with the members, not with their square.
     """
-    entries = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = entries.groupBy("band", "key").count().where("count > 1")
-    entries = stored(entries.join(shared, ["band", "key"]), "bands")
-    typical = entries.groupBy("doc_id").agg(F.sum("count").alias("ties"))
+    typical = members.groupBy("doc_id").agg(F.sum("count").alias("ties"))
     order = Window.partitionBy("band", "key").orderBy(F.desc("ties"), "doc_id")
-    centres = entries.join(typical, "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
+    centres = members.join(typical, "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
     centres = centres.select("band", "key", F.col("doc_id").alias("centre"))
     return (
-        entries.join(centres, ["band", "key"]).where("doc_id != centre")
+        members.join(centres, ["band", "key"]).where("doc_id != centre")
         .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     )
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Those pairs whose sets of shingles have at least this Jaccard similarity."""
+def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that ``central_pairs`` may have missed: similar texts in groups that still hold several classes.
+
+    With the shingles of each text in one common order, rarest first, two similar texts
+    share one early on, with enough shingles left after it.  So all of these pairs
+    are found by their rare shingles, and texts that only share common ones never meet.
+    """
+    known = members.join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id"))
+    mixed = known.where(F.col("count") > CENTRES + 1).groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    unsettled = known.join(mixed, ["band", "key"], "left_semi").select("doc_id", "class_id").distinct()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, class_id, held in zip(*(batch.column(c) for c in ("doc_id", "class_id", "set")), strict=True):
+                shingle = np.frombuffer(held.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingle), x)) for x in (doc_id.as_py(), class_id.as_py(), len(shingle))] + [pa.array(shingle)],
+                                                 names=["doc_id", "class_id", "size", "shingle"])
+
+    spelled = stored(sets.join(unsettled, "doc_id").mapInArrow(spread, "doc_id long, class_id long, size long, shingle long"), "shingles")
+    ranked = spelled.join(spelled.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    ranked = ranked.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle")))
+    early = stored(ranked.where((F.col("texts") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1)), "early-shingles")
+    # Of two texts in different classes, one at least is outside the shingle's largest class.
+    largest = early.groupBy("shingle", "class_id").count().groupBy("shingle").agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    x, y = early.join(largest, "shingle").where("class_id != largest").alias("x"), early.alias("y")
+    left = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) + 1
+    enough = left >= F.expr("x.size + y.size") * (threshold / (1 + threshold)) - 1e-6
+    return (
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class_id") != F.col("y.class_id")) & enough)
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    )
+
+
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``set``, its sorted shingles as 64-bit numbers."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -127,6 +162,12 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, threshold: floa
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([element[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], names=["doc_id", "set"])
 
+    return docs.select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(gather, "doc_id long, set binary")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those pairs whose sets of shingles have at least this Jaccard similarity."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
@@ -141,10 +182,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, threshold: floa
                 held.append(common >= threshold * (small + large - common))
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(gather, "doc_id long, set binary"), "sets")
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("set").alias(f"set_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    first, second = (sets.select(F.col("doc_id").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -157,8 +196,13 @@ def group_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
     """
     signed = stored(sign_texts(docs, words), "signatures")
     contents = stored(signed.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "contents")
-    pairs = stored(candidates(contents), "pairs")
-    classes = connected_components(similar_pairs(pairs, docs, words, threshold))
+    members = stored(band_members(contents), "bands")
+    sets = stored(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), words), "sets")
+    links = stored(similar_pairs(stored(central_pairs(members), "pairs"), sets, threshold), "similar")
+    classes = connected_components(links)
+    more = stored(similar_pairs(stored(remaining_pairs(members, classes, sets, threshold), "remaining"), sets, threshold), "similar")
+    if not more.isEmpty():
+        classes = connected_components(links.union(more))
     named = contents.select("content", F.col("doc_id").alias("id")).join(classes, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
     members = signed.join(named, "content").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     class_id = F.coalesce("class_id", "doc_id")

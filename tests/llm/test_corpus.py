@@ -120,6 +120,25 @@ def test_near_copies(docs, rows, empty):
     assert near_copies.group_near_copies(empty).count() == 0
 
 
+def test_near_copies_that_no_typical_text_links(spark):
+    """One large group of a template's made-up fillings: every similar pair is found without comparing all."""
+    chance = random.Random(7)
+    template = [f"t{i}" for i in range(60)]
+    texts = []
+    for i in range(30):
+        own = template + [f"u{i}x{k}" for k in range(chance.choice([5, 30]))]
+        texts += [own, [*own, "more"], own[1:]][:chance.randint(1, 3)]
+    sets = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in texts]
+    want = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets)) if len(sets[a] & sets[b]) >= .8 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    members = docs.select("doc_id", F.lit(0).alias("band"), F.lit(0).alias("key"), F.lit(len(texts)).alias("count"))
+    held, apart = near_copies.shingle_sets(docs, 5), spark.createDataFrame([], "id long, component long")
+    pairs = near_copies.remaining_pairs(members, apart, held, .8)
+    assert {tuple(r) for r in near_copies.similar_pairs(pairs, held, .8).collect()} == want
+    joined = spark.createDataFrame([(i, 0) for i in range(len(texts))], "id long, component long")
+    assert near_copies.remaining_pairs(members, joined, held, .8).count() == 0
+
+
 def test_vector_links(spark):
     chance = np.random.default_rng(2)
     base = chance.normal(size=(12, 16))
