@@ -30,8 +30,8 @@ from ablift.llm.storage import make_folder, new_folder, read_bytes, stored, writ
 from ablift.llm.tokens import encoder, text_slices, tokenizer_file
 from ablift.sources.tables import read_table
 
-MAGIC = b"TOKENS01"
-BLOCK_IDS = 4096
+MAGIC = b"TOKENS02"
+BLOCK_IDS = 2048
 
 
 def pack_file(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> list[bytes]:

@@ -84,6 +84,15 @@ def test_coded_blocks_round_trip():
         assert (coder.decode_blocks(blocks[1:2], ids.shape[1]) == ids[1]).all()  # each block stands alone
 
 
+def test_damaged_blocks_are_reported():
+    ids = np.random.default_rng(3).zipf(1.3, 5000) % 50_000
+    data = bytearray(b"".join(token_files.pack_file(np.array([1, 2]), np.array([2000, 3000]), ids)))
+    assert (token_files.unpack_file(bytes(data))[2] == ids).all()
+    data[len(data) // 2] ^= 255
+    with pytest.raises(ValueError, match="damaged"):
+        token_files.unpack_file(bytes(data))
+
+
 def test_token_files(spark, docs, rows, empty):
     want, at = encoded("byte_bpe_50k.json", rows, 0), 0
     files = token_files.write_token_files(docs, new_folder(spark, "t"), tokenizer_file("byte_bpe_50k.json"), 0)
