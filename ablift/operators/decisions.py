@@ -121,6 +121,20 @@ def experiment_verdict(results: DataFrame) -> DataFrame:
     )
 
 
+def verdict_by_lowest_p(results: DataFrame) -> DataFrame:
+    """One verdict per experiment from the test with the lowest p-value.
+
+    Undefined p-values are passed over; ties go to the first metric, then the first
+    test name.  An experiment without any p-value keeps running.
+    """
+    p = F.col("p_value")
+    usable = F.when(p.isNotNull() & ~F.isnan(p), F.struct("p_value", "metric", "test_name", "decision", "direction"))
+    best = results.groupBy("experiment").agg(F.min(usable).alias("best"))
+    effect = F.when(F.col("best.decision") == ACCEPT, F.when(F.col("best.direction") == "+", "positive").when(F.col("best.direction") == "-", "negative"))
+    verdict = F.when(F.col("best.decision") == ACCEPT, "ACCEPTED").when(F.col("best.decision") == REJECT, "REJECTED").otherwise("KEEP_RUNNING")
+    return best.select("experiment", verdict.alias("verdict"), effect.alias("effect"), "best.metric", "best.test_name", "best.p_value")
+
+
 def verdict_evidence(results: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The results behind each verdict in reading order, ranked per experiment.
 

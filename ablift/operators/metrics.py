@@ -96,11 +96,11 @@ def arm_totals(wide: DataFrame) -> DataFrame:
     )
 
 
-def arm_summary(samples: DataFrame) -> DataFrame:
-    """Sizes, means, variances and difference of means per (experiment, metric)."""
+def arm_summary(samples: DataFrame, keys: Sequence[str] = tuple(GROUP)) -> DataFrame:
+    """Sizes, means, variances and difference of means per (experiment, metric), or by other ``keys``."""
     a = F.col("arm") == 0
     b = F.col("arm") == 1
-    stats = samples.groupBy(*GROUP).agg(
+    stats = samples.groupBy(*keys).agg(
         F.count_if(a).alias("n_a"), F.count_if(b).alias("n_b"),
         F.avg(F.when(a, F.col("value"))).alias("mean_a"),
         F.avg(F.when(b, F.col("value"))).alias("mean_b"),
@@ -110,7 +110,7 @@ def arm_summary(samples: DataFrame) -> DataFrame:
         F.var_samp(F.when(b, F.col("value"))).alias("var_b"),
     )
     return stats.select(
-        *GROUP, "n_a", "n_b", "mean_a", "mean_b",
+        *keys, "n_a", "n_b", "mean_a", "mean_b",
         (F.col("mean_b") - F.col("mean_a")).alias("delta"),
         F.when(F.col("n_a") > 0, F.col("n_b") / F.col("n_a")).alias("ratio"),
         "sd_pop_a", "var_a", "var_b", "sd_pop_b",

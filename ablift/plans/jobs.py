@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ablift.operators import (
-    assignment, cleaning, decisions, hypothesis, merge, metrics, parametric, quality, ranks,
+    assignment, breakdowns, cleaning, decisions, hypothesis, merge, metrics, parametric, quality, ranks,
     resampling, summaries,
 )
 from ablift.operators.metrics import GROUP
@@ -177,6 +177,21 @@ def revenue_lift_ttest(spark: SparkSession, folder: str) -> DataFrame:
     return parametric.revenue_lift(Load(spark, folder).user_metrics)
 
 
+def segment_effects(spark: SparkSession, folder: str) -> DataFrame:
+    load = Load(spark, folder)
+    return breakdowns.segment_effects(load.user_metrics, breakdowns.user_segments(load.latest, load.snapshots))
+
+
+def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    load = Load(spark, folder)
+    return breakdowns.revenue_by_product(load.payments_clean, load.payments, load.latest, load.assignments)
+
+
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    load = Load(spark, folder)
+    return breakdowns.retention_curve(load.latest, load.assignments)
+
+
 # ------------------------------------------------------------------ ranks
 
 def mann_whitney_u(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,6 +298,10 @@ def experiment_verdict(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.experiment_verdict(analyze(_analysis(spark, folder)))
 
 
+def verdict_by_lowest_p(spark: SparkSession, folder: str) -> DataFrame:
+    return decisions.verdict_by_lowest_p(analyze(_analysis(spark, folder)))
+
+
 def verdict_evidence(spark: SparkSession, folder: str) -> DataFrame:
     results = analyze(_analysis(spark, folder))
     return decisions.verdict_evidence(results, decisions.experiment_verdict(results))

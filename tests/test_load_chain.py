@@ -24,7 +24,7 @@ def export(dataset, day=5):
 SNAPSHOTS = [
     (1, at(10), "{'exp_a': 1}", export("users"), 2),  # an older snapshot of the day
     (1, at(12), "{'exp_a': 0, 'country': 'US'}", export("users"), 3),
-    (1, at(9, day=6), "{'$exp_a': '0'}", export("users", 6), 2),
+    (1, at(9, day=6), "{'$exp_a': '0', 'country': 'DE', '$country': 'FR', 'platform': 7}", export("users", 6), 2),
     (2, at(10), "{'exp_a': true}", export("users"), 4),
     (3, at(10), "{'exp_a': 0}", export("users"), 5),
     (3, at(10, day=6), "{'exp_a': 1}", export("users", 6), 3),
@@ -40,6 +40,7 @@ PAYMENTS = [
     ("p2", 1, at(11), Decimal("2.25"), export("payments"), 4), ("p3", 2, at(12), Decimal(5), export("payments"), 5),
     ("p4", 2, at(12, 0, 100), Decimal(5), export("payments"), 6),
 ]
+GOODS = [("gems", "web"), ("gems", "web"), (None, "web"), ("gems", "app"), ("gems", "app")]
 EXPECTED = {
     "join_messages": ("user_id date messages_count message_rows", [(1, D5, 7, 2), (1, D6, 0, 1), (2, D5, 0, 0), (3, D5, 0, 0), (3, D6, 0, 0)]),
     "user_days": ("user_id date messages_count message_rows price_usd payment_rows",
@@ -59,6 +60,12 @@ EXPECTED = {
     "custom_metric": ("experiment metric user_id arm value", [("exp_a", "payments", 1, 0, 2), ("exp_a", "payments", 2, 1, 1)]),
     "arm_totals": ("experiment arm users revenue messages retained", [("exp_a", 0, 1, 3.75, 7, 1), ("exp_a", 1, 1, 5, 0, 0)]),
     "arm_summary": ("metric n_a n_b mean_a mean_b delta", [("arpu", 1, 1, 3.75, 5, 1.25), ("messages", 1, 1, 7, 0, -7), ("user_retention", 1, 1, 1, 0, -1)]),
+    "retention_curve": ("arm day_n users retained share", [(0, 0, 1, 1, 1), (0, 1, 1, 1, 1), (1, 0, 1, 1, 1), (1, 1, 1, 0, 0)]),
+    "revenue_by_product": ("experiment arm product_sku store payments payers revenue revenue_per_user",
+                           [("exp_a", 0, "gems", "web", 1, 1, 1.5, 1.5), ("exp_a", 0, None, "web", 1, 1, 2.25, 2.25), ("exp_a", 1, "gems", "app", 1, 1, 5, 5)]),
+    "segment_effects": ("metric dimension segment n_a n_b mean_a mean_b delta p_value",
+                        [(m, d, s, *v) for m, a, b in (("arpu", 3.75, 5), ("messages", 7, 0), ("user_retention", 1, 0))
+                         for d, s, v in (("country", "FR", (1, 0, a, None, None, None)), ("country", None, (0, 1, None, b, None, None)), ("platform", None, (1, 1, a, b, b - a, None)))]),
     "data_quality": ("check experiment n_rows", [
         ("bad_payload", None, 1), ("unflagged", None, 2), ("duplicate_insert_id", None, 1), ("debounced", None, 1),
         ("switched", "exp_a", 1), ("switched", "exp_b", 0), ("partly_unassigned", "exp_a", 0), ("partly_unassigned", "exp_b", 0)]),
@@ -72,7 +79,7 @@ def folder(spark, tmp_path_factory):
     for name, rows, schema in (
         ("user_snapshots", SNAPSHOTS, f"user_id long, ts timestamp_ntz, ampl_user_data string, {lines}"),
         ("user_messages", MESSAGES, f"user_id long, messages_count long, channel string, {lines}"),
-        ("user_payments", PAYMENTS, f"insert_id string, user_id long, ts timestamp_ntz, price_usd decimal(18,4), {lines}"),
+        ("user_payments", [(*p, *g) for p, g in zip(PAYMENTS, GOODS, strict=True)], f"insert_id string, user_id long, ts timestamp_ntz, price_usd decimal(18,4), {lines}, product_sku string, store string"),
     ):
         spark.createDataFrame(rows, schema).write.parquet(f"{out}/{name}.parquet")
     return out
@@ -104,6 +111,11 @@ def test_decisions_and_evidence(spark):
     verdicts = decisions.experiment_verdict(decided)
     assert {r.experiment: (r.verdict, r.effect, r.needs_review) for r in verdicts.collect()} == {
         "up": ("ACCEPTED", "mixed", True), "flat": ("REJECTED", None, False), "open": ("KEEP_RUNNING", None, False)}
+    lowest = decisions.verdict_by_lowest_p(decided.join(results, ["experiment", "metric", "test_name"]).unionByName(
+        spark.sql("SELECT 'none' experiment, 'arpu' metric, 't_test' test_name, 'KEEP_RUNNING' decision, '+' direction, double('NaN') p_value"), allowMissingColumns=True))
+    assert {tuple(r) for r in lowest.collect()} == {
+        ("up", "ACCEPTED", "positive", "arpu", "bootstrap_test", .01), ("flat", "REJECTED", None, "arpu", "permutation", .121),
+        ("open", "KEEP_RUNNING", None, "arpu", "permutation", .05), ("none", "KEEP_RUNNING", None, None, None, None)}
     evidence = decisions.verdict_evidence(decided.selectExpr("*", "'' AS reason"), verdicts).collect()
     assert {(r.experiment, r["rank"], r.metric, r.test_name) for r in evidence} == {
         ("up", 1, "arpu", "bootstrap_test"), ("up", 2, "messages", "mannwhitney"), ("up", 3, "arpu", "mannwhitney"),
