@@ -20,15 +20,21 @@ class Load:
     """Stages of the load over one folder of export tables.
 
     ``per_user_debounce`` switches the 300 ms payment rule from the global
-    order (the original behaviour) to each user's own payments.
+    order (the original behaviour) to each user's own payments.  ``exports`` gives
+    the raw tables ``snapshots``, ``messages``, ``payments`` or ``effects`` where they
+    don't come from ``folder``.  Any stage can be replaced by a stored copy of it
+    (``load.user_days = ...``); the stages after it then read that copy.
     """
 
     def __init__(self, spark: SparkSession, folder: str, per_user_debounce: bool = False,
-                 metric_registry: dict[str, metrics.Metric] | None = None):
+                 metric_registry: dict[str, metrics.Metric] | None = None,
+                 exports: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.per_user_debounce = per_user_debounce
         self.metrics = dict(metrics.BUILTIN if metric_registry is None else metric_registry)
+        for name, table in (exports or {}).items():
+            setattr(self, name, table if name == "effects" else tables.spread(table))
 
     # raw tables
     @cached_property

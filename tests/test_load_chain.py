@@ -4,9 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ablift.operators import decisions, hypothesis
-from ablift.plans import jobs
+from ablift.plans import jobs, report
 from ablift.sources import csv_ingest
 from conftest import samples_df
 
@@ -140,3 +141,11 @@ def test_quoted_headers_in_any_order(spark, tmp_path):
     second.write_text("messages_count,user_id\n4,2\n")
     got = csv_ingest.messages(spark, [str(first), str(second)]).select("user_id", "messages_count", "date", "`note, free`").collect()
     assert {tuple(r) for r in got} == {(1, 3, D5, "a, b"), (2, 4, D6, None)}
+
+
+def test_absent_daily_file_fails_the_run(spark, tmp_path):
+    (tmp_path / export("users")).write_text("user_id,ts,ampl_user_data,line_no\n1,2025-05-05 10:00:00,{'exp_a': 1},2\n")
+    listing = spark.createDataFrame([(f"/landing/abtest/{export('users', d)}", False, 9, at(1)) for d in (5, 6)], "path string, is_dir boolean, length long, modified timestamp_ntz")
+    effects = spark.createDataFrame([("arpu", .5)], "metric string, min_effect double")
+    with pytest.raises(AnalysisException, match=export("users", 6)):
+        report.run_from_landing(spark, str(tmp_path), listing, effects, str(tmp_path / "out"))
