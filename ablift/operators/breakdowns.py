@@ -1,10 +1,12 @@
-"""Experiment effects broken down by product, by day since joining and by user segment."""
+"""Experiment effects broken down by product, by day since joining,
+by user segment and by the arm of another experiment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ablift.functions.distributions import erfc_udf
 from ablift.functions.flags import parsed_payload
 from ablift.operators.assignment import eligible
 from ablift.operators.metrics import GROUP, arm_summary
@@ -74,3 +76,40 @@ def segment_effects(samples: DataFrame, segments: DataFrame) -> DataFrame:
     split = samples.join(segments, "user_id", "left").select(*GROUP, "arm", "value", sides.alias("side")).select("*", "side.*")
     keys = [*GROUP, "dimension", "segment"]
     return t_statistics(arm_summary(split, keys)).select(*keys, "n_a", "n_b", "mean_a", "mean_b", "delta", "p_value")
+
+
+def experiment_interactions(wide: DataFrame, metric: str = "arpu") -> DataFrame:
+    """Users and mean of a metric in the four arm combinations of every two experiments.
+
+    ``interaction`` is how much the second experiment's treatment changes the first
+    one's effect, and ``p_independent`` tests whether users' arms in the two are
+    independent.  Users in the same arms of the same experiments are summed up before
+    experiments are paired, so pairs are built per set of arms, not per user.
+    """
+    users = wide.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("experiment", "arm"))).alias("arms"), F.max(F.col(metric).cast("double")).alias("value"))
+    alike = users.groupBy("arms").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.var_pop("value").alias("v"))
+    pairs = (
+        alike.select("n", "m", "v", "arms", F.posexplode("arms").alias("place", "one"))
+        .select("n", "m", "v", "one", F.explode(F.slice("arms", F.col("place") + 2, F.size("arms"))).alias("two"))
+        .select("n", "m", "v", F.col("one.experiment").alias("experiment_1"), F.col("two.experiment").alias("experiment_2"), (F.col("one.arm") * 2 + F.col("two.arm")).alias("cell"))
+    )
+    names = ["experiment_1", "experiment_2"]
+    cell = Window.partitionBy(*names, "cell")
+    centred = pairs.withColumn("mean", F.sum(F.col("n") * F.col("m")).over(cell) / F.sum("n").over(cell))
+    squares = F.col("n") * (F.col("v") + (F.col("m") - F.col("mean")) * (F.col("m") - F.col("mean")))
+    cells = {"00": 0, "01": 1, "10": 2, "11": 3}
+    table = centred.groupBy(*names).agg(*[
+        column for k, i in cells.items() for column in (
+            F.coalesce(F.sum(F.when(F.col("cell") == i, F.col("n"))), F.lit(0)).alias(f"n_{k}"),
+            F.max(F.when(F.col("cell") == i, F.col("mean"))).alias(f"mean_{k}"),
+            F.sum(F.when(F.col("cell") == i, squares)).alias(f"squares_{k}"))])
+    n = {k: F.col(f"n_{k}").cast("double") for k in cells}
+    mean = {k: F.col(f"mean_{k}") for k in cells}
+    spread = sum((F.when(n[k] >= 2, F.try_divide(F.col(f"squares_{k}"), n[k] * (n[k] - 1))) for k in cells), F.lit(0.0))
+    crossed = n["00"] * n["11"] - n["01"] * n["10"]
+    margins = (n["00"] + n["01"]) * (n["10"] + n["11"]) * (n["00"] + n["10"]) * (n["01"] + n["11"])
+    chi_squared = F.try_divide(crossed * crossed * (n["00"] + n["01"] + n["10"] + n["11"]), margins)
+    return table.withColumn("x", F.sqrt(chi_squared / 2)).select(
+        *names, *[f"n_{k}" for k in cells], *[f"mean_{k}" for k in cells],
+        (mean["11"] - mean["01"] - (mean["10"] - mean["00"])).alias("interaction"), F.sqrt(spread).alias("interaction_se"),
+        F.when(F.col("x").isNotNull(), erfc_udf("x")).alias("p_independent"))

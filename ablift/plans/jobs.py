@@ -182,6 +182,10 @@ def segment_effects(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.segment_effects(load.user_metrics, breakdowns.user_segments(load.latest, load.snapshots))
 
 
+def experiment_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.experiment_interactions(Load(spark, folder).metric_wide)
+
+
 def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
     load = Load(spark, folder)
     return breakdowns.revenue_by_product(load.payments_clean, load.payments, load.latest, load.assignments)

@@ -21,6 +21,7 @@ from ablift.plans.analysis import Analysis, analyze
 from ablift.plans.load import Load
 from ablift.session import checkpoint_root
 from ablift.sources import csv_ingest, tables
+from ablift.sources.tables import write_table
 
 LINE = "file_name,line_no"
 # The stages of the load that are stored, in this order: table, stage and key.
@@ -42,13 +43,6 @@ KEYS = dict.fromkeys(RAW, LINE) | {name: key for name, (_, key) in STAGES.items(
 }
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the table ``name`` in ``folder`` and return it read back."""
-    path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def write_results(load: Load, out: str, strict: bool = False) -> DataFrame:
     """Write every table from the quarantine to the evidence; returns the verdicts."""
     for name, (stage, _) in STAGES.items():

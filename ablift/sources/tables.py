@@ -16,6 +16,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the table ``name`` in ``folder`` and return it read back."""
+    path = f"{folder.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SNAPSHOTS)
 
