@@ -3,13 +3,15 @@
 A softmax regression over single words and word pairs of known notices learns
 to tell the licence families from each other and from ordinary passages of
 the corpus.  A prediction counts only if the passage also shares enough
-word pairs with a template of its family.
+word pairs with a template of its family.  Passages are cut from paragraphs, as
+notices are often wrapped, and from single lines, where short ones stand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from ablift.llm.tokens import text_slices
 from ablift.sources.tables import read_table
 
-# Opening words of common public licence notices, by family.
+# Short notices by family; the passages of the full texts in licence_texts are templates too.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
                "Licensed under the Apache License, Version 2.0."],
@@ -40,7 +42,8 @@ TEMPLATES = {
 }
 FAMILIES = sorted(TEMPLATES)
 UNKNOWN = len(FAMILIES)
-WINDOW, STRIDE = 40, 20  # words of a passage; longer lines are read in overlapping passages
+WINDOW, STRIDE = 40, 20  # words of a passage; longer lines and paragraphs are read in overlapping passages
+HEADING = 12  # paragraphs of a full text with fewer words could stand anywhere
 CUE = r"(?i)licen[cs]|copyright|rights reserved"
 
 
@@ -63,8 +66,27 @@ class LicenceModel:
         return np.where(words < len(self.words), words, -2), self.pairs[before, words]
 
 
+def passages(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the overlapping passages of each stretch of words."""
+    many = np.maximum(1, -(-(lengths - WINDOW + STRIDE) // STRIDE))
+    begin = np.repeat(starts, many) + STRIDE * (np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many))
+    return begin, np.minimum(begin + WINDOW, np.repeat(starts + lengths, many))
+
+
+def full_texts() -> list[tuple[int, list[str]]]:
+    """Family and words of every passage of the full licence texts; a file's name starts with its family."""
+    found = []
+    for file in sorted(files("ablift.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        for paragraph in regex.split(r"\n\s*\n", file.read_text(encoding="utf-8")):
+            words = [p for w in paragraph.split() if (p := plain(w))]
+            if len(words) >= HEADING:
+                found += [(FAMILIES.index(file.name.split("-")[0].split(".")[0]), words[a:b]) for a, b in zip(*passages(np.array([0]), np.array([len(words)])), strict=True)]
+    return found
+
+
 def known_phrases() -> tuple[dict[str, int], np.ndarray, list[tuple[int, list[int]]]]:
-    texts = [(c, [plain(w) for w in t.split()]) for c, family in enumerate(FAMILIES) for t in TEMPLATES[family]]
+    """Numbers of all template words and word pairs, and the templates in these numbers, short notices first."""
+    texts = [(c, [plain(w) for w in t.split()]) for c, family in enumerate(FAMILIES) for t in TEMPLATES[family]] + full_texts()
     words = {w: i for i, w in enumerate(sorted({w for _, t in texts for w in t}))}
     coded = [(c, [words[w] for w in t]) for c, t in texts]
     pairs = np.full((len(words) + 1,) * 2, -2, np.int32)
@@ -78,34 +100,50 @@ def train_licences(docs: DataFrame, ordinary: int = 3000, copies: int = 60, fals
 
     The lines come from documents picked by a hash of the id, a bounded sample,
     and don't speak of licences.  Half of them are kept back: the threshold for
-    naming a family lets at most ``false_alarms`` of those through.
+    naming a family lets at most ``false_alarms`` of those through.  Half of the copies
+    of short notices stand amid words of such lines, as in a paragraph.
     """
     words, pairs, templates = known_phrases()
+    notices = sum(map(len, TEMPLATES.values()))
     chance, size = np.random.default_rng(seed), int(pairs.max()) + 3
     lines = (
         docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(ordinary // 3)
         .select(F.explode(F.slice(F.split("text", "\n"), 1, 10)).alias("line")).where(~F.col("line").rlike(CUE)).limit(ordinary)
     )
-    passages = [(UNKNOWN, [words.get(plain(w), len(words)) for w in r["line"].split()[:WINDOW]]) for r in lines.collect()]
-    passages += [(UNKNOWN, list(chance.permutation(t)[:chance.integers(1, 5)])) for _, t in templates if len(t) > 8 for _ in range(copies)]
-    for family, text in templates:
-        for _ in range(copies):
+    others = [[words.get(p, len(words)) for w in r["line"].split() if (p := plain(w))][:WINDOW] for r in lines.collect()]
+    examples = [(UNKNOWN, t) for t in others]
+    examples += [(UNKNOWN, list(chance.permutation(t)[:chance.integers(1, 5)])) for _, t in templates[:notices] if len(t) > 8 for _ in range(copies)]
+    for number, (family, text) in enumerate(templates):
+        for copy in range(copies if number < notices else copies // 15):
             start = chance.integers(0, max(1, len(text) // 3))
-            passages.append((family, [w if chance.random() > 0.08 else len(words) for w in text[start:start + WINDOW]]))
+            damaged = [w if chance.random() > 0.08 else len(words) for w in text[start:start + WINDOW]]
+            if number < notices and copy % 2 and others:
+                around = others[chance.integers(len(others))][:WINDOW - len(damaged)]
+                cut = chance.integers(0, len(around) + 1)
+                damaged = around[:cut] + damaged + around[cut:]
+            examples.append((family, damaged))
     model = LicenceModel(words, pairs, np.zeros((size, UNKNOWN + 1)))
-    inputs = np.zeros((len(passages), size))
-    for row, (_, text) in zip(inputs, passages, strict=True):
-        for numbers in model.features(np.array(text, np.int64)):
-            np.add.at(row, numbers[numbers >= 0], 1)
-    inputs[:, -1], inputs[:, -2] = 1, 0
-    wanted = np.eye(UNKNOWN + 1)[[c for c, _ in passages]]
-    learn = chance.random(len(passages)) < 0.5
+    wanted = np.eye(UNKNOWN + 1)[[c for c, _ in examples]]
+    learn = chance.random(len(examples)) < 0.5
+
+    def counted(rows: np.ndarray) -> np.ndarray:
+        inputs = np.zeros((len(rows), size), np.float32)
+        for row, i in zip(inputs, rows, strict=True):
+            for numbers in model.features(np.array(examples[i][1], np.int64)):
+                np.add.at(row, numbers[numbers >= 0], 1)
+        inputs[:, -1], inputs[:, -2] = 1, 0
+        return inputs
+
+    # Descent never leaves the span of the examples, so it runs on their shares, with the products known.
+    inputs = counted(np.flatnonzero(learn))
+    products, parts = inputs @ inputs.T, np.zeros((len(inputs), UNKNOWN + 1), np.float32)
     for _ in range(400):
-        shares = softmax(inputs[learn] @ model.weights)
-        model.weights -= 0.5 * (inputs[learn].T @ (shares - wanted[learn]) / learn.sum() + 1e-4 * model.weights)
-    others = ~learn & (wanted[:, UNKNOWN] == 1)
-    if others.any():
-        model.threshold = max(0.5, float(np.quantile(softmax(inputs[others] @ model.weights)[:, :UNKNOWN].max(axis=1), 1 - false_alarms)))
+        shares = softmax(products @ parts)
+        parts -= (0.5 * ((shares - wanted[learn]) / len(inputs) + 1e-4 * parts)).astype(np.float32)
+    model.weights = (inputs.T @ parts).astype(float)
+    kept_back = np.flatnonzero(~learn & (wanted[:, UNKNOWN] == 1))
+    if len(kept_back):
+        model.threshold = max(0.5, float(np.quantile(softmax(counted(kept_back) @ model.weights)[:, :UNKNOWN].max(axis=1), 1 - false_alarms)))
     return model
 
 
@@ -123,7 +161,11 @@ def find_licences(docs: DataFrame, model: LicenceModel, overlap: float = 0.5) ->
     have an empty list.
     """
     _, _, templates = known_phrases()
-    sets = [(c, {int(model.pairs[p]) for p in zip(t, t[1:], strict=False)}) for c, t in templates]
+    holds = [np.zeros((len(model.weights), sum(c == family for c, _ in templates)), np.uint8) for family in range(UNKNOWN)]
+    for family, table in enumerate(holds):  # which word pairs each template of the family has
+        for column, text in enumerate(t for c, t in templates if c == family):
+            table[[model.pairs[p] for p in zip(text, text[1:], strict=False)], column] = 1
+    sizes = [table.sum(axis=0) for table in holds]
     shares = model.weights.copy()
     shares[-2] = 0  # the row of words and pairs that no template has
     kind = pa.list_(pa.struct([("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64()), ("passage", pa.string())]))
@@ -133,27 +175,28 @@ def find_licences(docs: DataFrame, model: LicenceModel, overlap: float = 0.5) ->
             split = pc.split_pattern(pc.replace_substring(pc.fill_null(batch.column("text"), ""), "\n", " \n "), " ")
             coded = pc.dictionary_encode(split.flatten())
             distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-            numbers = np.array([model.words.get(plain(w), len(model.words)) if w else -1 for w in distinct], np.int64)
-            breaks = np.array([w == "\n" for w in distinct], bool)
+            spelled = [plain(w) for w in distinct]
+            numbers = np.array([model.words.get(w, len(model.words)) if w else -1 for w in spelled], np.int64)
             offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-            single, double = model.features(numbers[codes])
-            starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(breaks[codes]) + 1]))
-            lengths = np.diff(starts, append=len(codes))
-            many = np.maximum(1, -(-(lengths - WINDOW + STRIDE) // STRIDE))
-            begin = np.repeat(starts, many) + STRIDE * (np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many))
-            end = np.minimum(begin + WINDOW, np.repeat(starts + lengths, many))
+            step = np.array([w == "\n" for w in distinct], np.int64)[codes]
+            step[offsets[:-1]] = 2
+            held = np.flatnonzero(numbers[codes] >= 0)  # comment marks and other signs alone are no words
+            ahead = np.diff(np.cumsum(step)[held], prepend=-2)  # 1 at a new line, more after a line without words
+            single, double = model.features(numbers[codes[held]])
+            lines, paragraphs = np.flatnonzero(ahead > 0), np.flatnonzero(ahead > 1)
+            line_words, words = np.diff(lines, append=len(held)), np.diff(paragraphs, append=len(held))
+            wrapped = words > line_words[np.searchsorted(lines, paragraphs)]
+            begin, end = passages(np.concatenate([lines, paragraphs[wrapped]]), np.concatenate([line_words, words[wrapped]]))
             sums = [np.concatenate([np.zeros((1, UNKNOWN + 1)), np.cumsum(shares[numbers], axis=0)]) for numbers in (single, double)]
             odds = softmax(sums[0][end] - sums[0][begin] + sums[1][end] - sums[1][np.minimum(begin + 1, end)] + model.weights[-1])
             guess = odds.argmax(axis=1)
             found: list[dict[str, dict]] = [{} for _ in range(batch.num_rows)]
             for i in np.flatnonzero((guess != UNKNOWN) & (odds.max(axis=1) >= model.threshold)):
                 a, b, best = begin[i], end[i], int(guess[i])
-                pair = double[a + 1:b]
-                own = set(pair.tolist())
-                common = max(len(own & s) / len(s) for c, s in sets if c == best)
-                entry = found[np.searchsorted(offsets, a, side="right") - 1]
+                common = float((holds[best][np.unique(double[a + 1:b])].sum(axis=0) / sizes[best]).max())
+                entry = found[np.searchsorted(offsets, held[a], side="right") - 1]
                 if common >= overlap and common > entry.get(FAMILIES[best], {"overlap": 0})["overlap"]:
-                    entry[FAMILIES[best]] = {"family": FAMILIES[best], "probability": float(odds[i, best]), "overlap": common, "passage": " ".join(distinct[c] for c in codes[a:b]).strip()}
+                    entry[FAMILIES[best]] = {"family": FAMILIES[best], "probability": float(odds[i, best]), "overlap": common, "passage": " ".join(w for c in codes[held[a]:held[b - 1] + 1] if (w := distinct[c].strip()))}
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([[e[f] for f in sorted(e)] for e in found], kind)], names=["doc_id", "licences"])
 
     id_kind = docs.schema["doc_id"].dataType.simpleString()

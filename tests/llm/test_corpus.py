@@ -76,6 +76,37 @@ def test_licences(spark, docs, empty):
     assert licences.find_licences(empty, licences.train_licences(empty)).count() == 0
 
 
+def test_wrapped_licence_notices(spark, docs):
+    """Standard notices as they stand in source files: wrapped, and behind comment marks."""
+    mit = """Copyright (c) 2020 Somebody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    bsd = """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.
+ */"""
+    plain = "the house stands over there\nwith old windows and seven green doors\n\nand the use of it is free to any person"
+    texts = spark.createDataFrame(list(enumerate([mit, gpl, bsd, plain, f"{plain}\n{gpl}\n{plain}"])), "doc_id long, text string")
+    got = {r.doc_id: [x.family for x in r.licences] for r in licences.find_licences(texts, licences.train_licences(docs)).collect()}
+    assert got == {0: ["mit"], 1: ["gpl"], 2: ["bsd"], 3: [], 4: ["gpl"]}
+
+
 def test_coded_blocks_round_trip():
     chance = np.random.default_rng(1)
     for ids in (chance.integers(0, 65536, (5, 700)), np.full((3, 900), 65535), chance.zipf(1.3, (300, 500)) % 50_000, np.tile(np.arange(30), (4, 40))):
