@@ -36,15 +36,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
             piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             start = piece * capacity
             length = np.minimum(capacity, sizes[row] - start)
-            view = memoryview(ids.tobytes())
-            at = (starts[row] + start) * 4
+            borders = np.append(starts[row] + start, len(ids)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                pa.array([zlib.crc32(view[a:b]) for a, b in zip(at.tolist(), (at + length * 4).tolist(), strict=True)], pa.int64()),
-            ], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                pa.ListArray.from_arrays(pa.array(borders), pa.array(ids.astype(np.int32))),
+            ], names=["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids array<int>")
 
 
 def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -95,7 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     """Give every piece of every document its sequence and its offset there.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before
-    it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.  A null or empty
+    it), ``length``, ``ids`` (the tokens), ``sequence_id`` and ``offset``.  A null or empty
     text is a piece with the end id alone; repeated rows are packed once each.
     The plan's size depends on ``capacity`` only, so it is broadcast.
     """
@@ -111,17 +110,28 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     parts = salted.groupBy("length", "_salt").count().select(
         "length", "_salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    own = Window.partitionBy("length", "_salt").orderBy("doc_id", "piece", "ids_crc32")
+    own = Window.partitionBy("length", "_salt").orderBy("doc_id", "piece", "ids")
     rank = F.col("_before") + F.col("_place")
     return (
         salted.withColumn("_place", F.row_number().over(own) - 1)
         .join(parts, ["length", "_salt"])
         .join(F.broadcast(slots), (F.col("length") == F.col("_length")) & (rank >= F.col("_from")) & (rank < F.col("_to")))
-        .select("doc_id", "piece", "start", "length", "ids_crc32",
+        .select("doc_id", "piece", "start", "length", "ids",
                 (F.col("_sequence") + rank - F.col("_from")).alias("sequence_id"), F.col("_offset").alias("offset"))
     )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """All documents packed into sequences of 4096 tokens, with ``ids_crc32``, a checksum, in place of the ids."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            view, at = memoryview(ids.flatten().to_numpy().tobytes()), (ids.offsets.to_numpy().astype(np.int64) - ids.offsets[0].as_py()) * 4
+            sums = [zlib.crc32(view[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+            place = batch.schema.get_field_index("ids")
+            yield batch.set_column(place, "ids_crc32", pa.array(sums, pa.int64()))
+
+    packed = pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    kinds = {c: "ids_crc32 long" if c == "ids" else f"{c} {kind}" for c, kind in packed.dtypes}
+    return packed.mapInArrow(digest, ", ".join(kinds.values()))

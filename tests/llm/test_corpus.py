@@ -229,7 +229,7 @@ def test_packing(docs, rows, empty):
     want, got = encoded("word_bpe_49k.json", rows, 1), packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=512).collect()
     for r in got:
         piece = want[r.doc_id][r.start:r.start + r.length]
-        assert r.start == 512 * r.piece and r.ids_crc32 == zlib.crc32(piece.tobytes())
+        assert r.start == 512 * r.piece and r.ids == piece.tolist()
     assert sum(r.length for r in got) == sum(map(len, want.values()))
     filled = {}
     for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
@@ -239,6 +239,13 @@ def test_packing(docs, rows, empty):
     assert packing.pack_documents(empty, tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_packed_sequences_have_checksums(spark, docs, rows, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    want = encoded("word_bpe_49k.json", rows, 1)
+    for r in packing.packed_sequences(spark, str(tmp_path)).collect():
+        assert r.ids_crc32 == zlib.crc32(want[r.doc_id][r.start:r.start + r.length].tobytes())
+
+
 def test_mixing(spark, docs, empty):
     got = mixing.mix_sources(docs, block_words=1).collect()
     by_source = {}
@@ -264,3 +271,4 @@ def test_pipeline_stages_keep_columns(spark, docs):
         assert out.columns == docs.columns and out.count() > 0
     result = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert result.where(F.col("offset") + F.col("length") > 4096).count() == 0 and result.count() > 50
+    assert result.where(F.size("ids") != F.col("length")).count() == 0
