@@ -5,7 +5,9 @@ the one with the smallest hash, so equal strings meet under the same one
 wherever they are.  Stretches that are equal as a whole need no closer
 look.  Stretches that differ are put together in blocks, whose suffixes are
 sorted: extending intervals of the Burrows-Wheeler transform backwards, byte by
-byte, finds common prefixes by increasing length and stops at ``length``.
+byte, finds common prefixes by increasing length and stops at ``length``.  Where
+one short string has more stretches than a block holds, as with a line that many
+documents share, their strings of ``length`` bytes are grouped one by one instead.
 """
 
 from __future__ import annotations
@@ -194,6 +196,29 @@ def compare_stretches(stretches: DataFrame, docs: DataFrame, length: int) -> Dat
     )
 
 
+def compare_strings(stretches: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """The same ranges as ``compare_stretches``, found without gathering the stretches of a key.
+
+    The earliest place of each string is an aggregate; all other places are to go.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            for doc_id, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "parts")), strict=True):
+                data = (text or "").encode()
+                for first in range(0, len(parts), 1000):
+                    starts = [at for p in parts[first:first + 1000] for at in range(p["start"], p["start"] + p["size"] - length + 1)]
+                    yield pa.RecordBatch.from_arrays([pa.array([hashlib.blake2b(data[at:at + length], digest_size=16).digest() for at in starts], pa.binary()),
+                                                      pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts, pa.int64())], names=["string", "doc_id", "start"])
+
+    parts = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
+    strings = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(spell, "string binary, doc_id long, start long"), "strings")
+    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("place")).select("place.*")
+    later = strings.select("doc_id", "start").join(earliest, ["doc_id", "start"], "left_anti")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
+    return later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.count("*") - 1 + length).alias("size")).drop("run")
+
+
 def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id``, ``text`` and ``ranges`` (start and size in UTF-8 bytes, overlapping) to remove from each document.
 
@@ -212,7 +237,12 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
         .where("again OR differs")
     )
     filed = stored(filed.select("key", "doc_id", "start", "size", "again"), "stretches")
-    ranges = filed.where("again").select("doc_id", "start", "size").union(compare_stretches(filed.where("NOT again"), docs, length))
+    apart = filed.where("NOT again")
+    crowded = stored(apart.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > BLOCK_BYTES).select("key"), "crowded-keys")
+    ranges = filed.where("again").select("doc_id", "start", "size")
+    ranges = ranges.union(compare_stretches(apart.join(F.broadcast(crowded), "key", "left_anti"), docs, length))
+    if not crowded.isEmpty():  # at most one key for every block of bytes, so they can be broadcast
+        ranges = ranges.union(compare_strings(apart.join(F.broadcast(crowded), "key", "left_semi"), docs, length))
     listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
     return docs.join(listed, "doc_id", "left").select("doc_id", "text", "ranges")
 

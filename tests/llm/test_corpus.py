@@ -210,21 +210,44 @@ def test_fingerprints(docs, rows, empty):
     assert digests.fingerprint_documents(empty).count() == 0
 
 
-def test_repeated_passages(docs, rows, empty):
-    seen, want = set(), {}
-    for i, text, *_ in rows:
+def without_later_passages(texts):
+    """What is left of each text when every string of 100 bytes that was there before goes."""
+    seen, want = set(), []
+    for text in texts:
         data = (text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
             if data[at:at + 100] in seen:
                 gone[at:at + 100] = b"\1" * 100
             seen.add(data[at:at + 100])
-        want[i] = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+        want.append(bytes(b for b, g in zip(data, gone, strict=True) if not g))
+    return want
+
+
+def test_repeated_passages(docs, rows, empty):
+    want = dict(enumerate(without_later_passages([r[1] for r in rows])))
     got = {r.doc_id: repeats.without_ranges(r.text, r.ranges and [x.asDict() for x in r.ranges])[0] for r in repeats.repeated_ranges(docs).collect()}
     assert got == want
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_line_that_many_texts_share_is_not_searched_at_once(spark, monkeypatch):
+    """Made-up texts around one line; some share more than the line."""
+    chance, limit, search = random.Random(9), 4000, repeats.repeated_starts
+
+    def bounded(pieces, length):
+        assert sum(map(len, pieces)) <= 2 * limit
+        return search(pieces, length)
+
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", limit)
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    line = "this line of ninety signs or so stands in each of the texts and is followed by other words"
+    texts = ["".join(chance.choices("abcdefgh ", k=80)) + line + chance.choice(["", " shared end of some"]) + "".join(chance.choices("abcdefgh ", k=80)) for _ in range(150)]
+    shared = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text.encode() for r in repeats.remove_repeats(shared).collect()}
+    assert got == dict(enumerate(without_later_passages(texts)))
+
+
 def test_packing(docs, rows, empty):
     want, got = encoded("word_bpe_49k.json", rows, 1), packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=512).collect()
     for r in got:
