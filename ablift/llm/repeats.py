@@ -26,6 +26,7 @@ from ablift.llm.storage import stored
 from ablift.llm.tokens import text_slices
 from ablift.sources.tables import read_table
 
+ROW = ["doc_id", "_twin"]  # what tells the rows of documents apart, in the order of the corpus
 KEY_BYTES = 32
 PLACE_BITS = 26
 STEP = 0x5851F42D4C957F2D
@@ -125,8 +126,8 @@ def file_stretches(docs: DataFrame, length: int) -> DataFrame:
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=SLICE_BYTES):
-            batch = batch.take(pc.sort_indices(batch, sort_keys=[("doc_id", "ascending")]))
-            ids = batch.column("doc_id").to_numpy()
+            batch = batch.take(pc.sort_indices(batch, sort_keys=[(c, "ascending") for c in ROW]))
+            ids = np.stack([batch.column(c).to_numpy() for c in ROW], axis=1)
             texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
             ends = np.cumsum([len(t) for t in texts])
             for one in ([slice(None)] if ends[-1] < 1 << PLACE_BITS else [slice(i, i + 1) for i in range(len(texts))]):
@@ -151,11 +152,11 @@ def file_stretches(docs: DataFrame, length: int) -> DataFrame:
         column = lambda a, b, kind: pa.array(np.concatenate([a, b]).astype(kind))
         yield pa.RecordBatch.from_arrays([
             column(scrambled((gone[0] + gone[1]).astype(np.uint64)).view(np.int64), key[~later].view(np.int64), np.int64),
-            column(np.zeros(len(gone[0])), content[~later].view(np.int64), np.int64), column(ids[gone[0]], ids[document[~later]], np.int64),
+            column(np.zeros(len(gone[0])), content[~later].view(np.int64), np.int64), *(column(i[gone[0]], i[document[~later]], np.int64) for i in ids.T),
             column(gone[1], own[~later], np.int64), column(gone[2], many[~later] + length - 1, np.int64), pa.array(np.arange(len(gone[0]) + (~later).sum()) < len(gone[0])),
-        ], names=["key", "content", "doc_id", "start", "size", "done"])
+        ], names=["key", "content", *ROW, "start", "size", "done"])
 
-    return docs.mapInArrow(look, "key long, content long, doc_id long, start long, size long, done boolean")
+    return docs.mapInArrow(look, "key long, content long, doc_id long, _twin long, start long, size long, done boolean")
 
 
 def compare_stretches(stretches: DataFrame, docs: DataFrame, length: int) -> DataFrame:
@@ -163,10 +164,10 @@ def compare_stretches(stretches: DataFrame, docs: DataFrame, length: int) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for doc_id, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "parts")), strict=True):
+            for doc_id, twin, text, parts in zip(*(batch.column(c).to_pylist() for c in (*ROW, "text", "parts")), strict=True):
                 data = (text or "").encode()
-                yield pa.RecordBatch.from_arrays([pa.array([p["key"] for p in parts], pa.int64()), pa.array([doc_id] * len(parts), pa.int64()), pa.array([p["start"] for p in parts], pa.int64()),
-                                                  pa.array([data[p["start"]:p["start"] + p["size"]] for p in parts], pa.binary())], names=["key", "doc_id", "start", "piece"])
+                yield pa.RecordBatch.from_arrays([pa.array([p["key"] for p in parts], pa.int64()), pa.array([doc_id] * len(parts), pa.int64()), pa.array([twin] * len(parts), pa.int64()), pa.array([p["start"] for p in parts], pa.int64()),
+                                                  pa.array([data[p["start"]:p["start"] + p["size"]] for p in parts], pa.binary())], names=["key", *ROW, "start", "piece"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -183,16 +184,16 @@ def compare_stretches(stretches: DataFrame, docs: DataFrame, length: int) -> Dat
         yield from repeated(waiting)
 
     def repeated(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("start", "ascending")]) if batches else None
+        table = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in (*ROW, "start")]) if batches else None
         if table is not None and table.num_rows > 1:
             piece, place = repeated_starts(table["piece"].to_pylist(), length)
             owner, start, size = joined_ranges(piece, place, np.full(len(piece), length))
-            yield pa.RecordBatch.from_arrays([pa.array(table["doc_id"].to_numpy()[owner]), pa.array(table["start"].to_numpy()[owner] + start), pa.array(size)], names=["doc_id", "start", "size"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(table[c].to_numpy()[owner]) for c in ROW), pa.array(table["start"].to_numpy()[owner] + start), pa.array(size)], names=[*ROW, "start", "size"])
 
-    parts = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("parts"))
+    parts = stretches.groupBy(*ROW).agg(F.collect_list(F.struct("key", "start", "size")).alias("parts"))
     return (
-        docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(cut, "key long, doc_id long, start long, piece binary")
-        .repartition("key").sortWithinPartitions("key").mapInArrow(search, "doc_id long, start long, size long")
+        docs.join(parts, ROW).select(*ROW, "text", "parts").mapInArrow(cut, "key long, doc_id long, _twin long, start long, piece binary")
+        .repartition("key").sortWithinPartitions("key").mapInArrow(search, "doc_id long, _twin long, start long, size long")
     )
 
 
@@ -204,31 +205,43 @@ def compare_strings(stretches: DataFrame, docs: DataFrame, length: int) -> DataF
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for doc_id, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "parts")), strict=True):
+            for doc_id, twin, text, parts in zip(*(batch.column(c).to_pylist() for c in (*ROW, "text", "parts")), strict=True):
                 data = (text or "").encode()
                 for first in range(0, len(parts), 1000):
                     starts = [at for p in parts[first:first + 1000] for at in range(p["start"], p["start"] + p["size"] - length + 1)]
                     yield pa.RecordBatch.from_arrays([pa.array([hashlib.blake2b(data[at:at + length], digest_size=16).digest() for at in starts], pa.binary()),
-                                                      pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts, pa.int64())], names=["string", "doc_id", "start"])
+                                                      pa.array([doc_id] * len(starts), pa.int64()), pa.array([twin] * len(starts), pa.int64()), pa.array(starts, pa.int64())], names=["string", *ROW, "start"])
 
-    parts = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
-    strings = stored(docs.join(parts, "doc_id").select("doc_id", "text", "parts").mapInArrow(spell, "string binary, doc_id long, start long"), "strings")
-    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("place")).select("place.*")
-    later = strings.select("doc_id", "start").join(earliest, ["doc_id", "start"], "left_anti")
-    run = F.col("start") - F.row_number().over(Window.partitionBy("doc_id").orderBy("start"))
-    return later.withColumn("run", run).groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.count("*") - 1 + length).alias("size")).drop("run")
+    parts = stretches.groupBy(*ROW).agg(F.collect_list(F.struct("start", "size")).alias("parts"))
+    strings = stored(docs.join(parts, ROW).select(*ROW, "text", "parts").mapInArrow(spell, "string binary, doc_id long, _twin long, start long"), "strings")
+    earliest = strings.groupBy("string").agg(F.min(F.struct(*ROW, "start")).alias("place")).select("place.*")
+    later = strings.select(*ROW, "start").join(earliest, [*ROW, "start"], "left_anti")
+    run = F.col("start") - F.row_number().over(Window.partitionBy(*ROW).orderBy("start"))
+    return later.withColumn("run", run).groupBy(*ROW, "run").agg(F.min("start").alias("start"), (F.count("*") - 1 + length).alias("size")).drop("run")
+
+
+def tell_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_twin``, which counts the rows that share an id from 0."""
+    shared = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    single = F.lit(0).cast("long")
+    if shared.isEmpty():
+        return docs.withColumn("_twin", single)
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
+    twins = stored(docs.join(shared, "doc_id", "left_semi").withColumn("_twin", F.row_number().over(order).cast("long") - 1), "twins")
+    return docs.join(shared, "doc_id", "left_anti").withColumn("_twin", single).unionByName(twins)
 
 
 def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id``, ``text`` and ``ranges`` (start and size in UTF-8 bytes, overlapping) to remove from each document.
+    """``docs`` with ``ranges`` (start and size in UTF-8 bytes, overlapping) to remove from each document.
 
     A range covers strings of ``length`` bytes that also start earlier: in a document with
     a smaller id, or further up in the same one.  Nothing matches across documents.
-    Null texts are empty.  Rows without an id are left out; rows that share one
-    share their ranges.
+    Null texts are empty.  Rows without an id are left out; rows that share one are
+    documents of their own, so of a row given twice one keeps its text.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    same_key = Window.partitionBy("key", "done").orderBy("content", "doc_id", "start")
+    columns, whole = docs.columns, tell_apart(docs.where("doc_id IS NOT NULL"))
+    docs = whole.select(*ROW, "text")
+    same_key = Window.partitionBy("key", "done").orderBy("content", *ROW, "start")
     every = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filed = (
         file_stretches(docs, length)
@@ -236,15 +249,15 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
         .withColumn("differs", F.first("content").over(every) != F.last("content").over(every))
         .where("again OR differs")
     )
-    filed = stored(filed.select("key", "doc_id", "start", "size", "again"), "stretches")
+    filed = stored(filed.select("key", *ROW, "start", "size", "again"), "stretches")
     apart = filed.where("NOT again")
     crowded = stored(apart.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > BLOCK_BYTES).select("key"), "crowded-keys")
-    ranges = filed.where("again").select("doc_id", "start", "size")
+    ranges = filed.where("again").select(*ROW, "start", "size")
     ranges = ranges.union(compare_stretches(apart.join(F.broadcast(crowded), "key", "left_anti"), docs, length))
     if not crowded.isEmpty():  # at most one key for every block of bytes, so they can be broadcast
         ranges = ranges.union(compare_strings(apart.join(F.broadcast(crowded), "key", "left_semi"), docs, length))
-    listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
-    return docs.join(listed, "doc_id", "left").select("doc_id", "text", "ranges")
+    listed = ranges.groupBy(*ROW).agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
+    return whole.join(listed, ROW, "left").select(*columns, "ranges")
 
 
 def without_ranges(text: str | None, ranges: list[dict] | None) -> tuple[bytes, int, int]:
@@ -260,14 +273,16 @@ def without_ranges(text: str | None, ranges: list[dict] | None) -> tuple[bytes,
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id`` and ``text`` without repeated passages; characters that lose a byte go as a whole."""
+    """``docs`` with texts without repeated passages; characters that lose a byte go as a whole."""
+    columns = docs.columns
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([without_ranges(*r)[0].decode(errors="ignore") for r in rows], pa.string())], names=["doc_id", "text"])
+            left = pa.array([without_ranges(*r)[0].decode(errors="ignore") for r in rows], pa.string())
+            yield batch.set_column(columns.index("text"), "text", left).select(columns)
 
-    return repeated_ranges(docs, length).mapInArrow(clean, "doc_id long, text string")
+    return repeated_ranges(docs, length).mapInArrow(clean, docs.schema)
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,4 +295,4 @@ def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
                 batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in ([len(k) + n for k, n, _ in rows], [n for _, n, _ in rows], [s for *_, s in rows])),
                 pa.array([hashlib.sha256(k).hexdigest() for k, *_ in rows], pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return repeated_ranges(read_table(spark, folder, "documents")).mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return repeated_ranges(read_table(spark, folder, "documents").select("doc_id", "text")).mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -30,9 +30,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; documents left blank go."""
-    cleaned = remove_repeats(docs).where(F.length(F.trim("text")) > 0).withColumnRenamed("text", "_text").withColumnRenamed("doc_id", "_id")
-    changed = {"text": cleaned["_text"], "n_chars": F.length(cleaned["_text"]).cast(docs.schema["n_chars"].dataType)}
-    return docs.join(cleaned, docs["doc_id"] == cleaned["_id"]).select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
+    cleaned = remove_repeats(docs).where(F.length(F.trim("text")) > 0)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -231,6 +231,17 @@ def test_repeated_passages(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_row_given_twice_keeps_one_text(spark, docs):
+    """Made-up rows: one comes twice, and two different texts share an id."""
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("abcdefgh ", k=150)) for _ in range(4)]
+    given = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[0] + texts[3])]
+    twice = spark.createDataFrame([(i, t, "en", "s", len(t), 7, "x") for i, t in given], docs.schema).repartition(3)
+    got = corpus_pipeline.without_repeats(spark, twice, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[3])])
+    assert all(r.n_chars == len(r.text) for r in got)
+
+
 def test_line_that_many_texts_share_is_not_searched_at_once(spark, monkeypatch):
     """Made-up texts around one line; some share more than the line."""
     chance, limit, search = random.Random(9), 4000, repeats.repeated_starts
