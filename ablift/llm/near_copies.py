@@ -1,10 +1,11 @@
-"""Group texts that are nearly the same, by signatures of weighted word shingles.
+"""Group texts that are nearly the same, by signatures of their word shingles.
 
 A signature imagines every shingle of a text sending arrivals at a rate equal to its
 weight; each register keeps the shingle that arrives first.  Two texts agree in
-a register with their probability Jaccard similarity.  Arrivals later than all
+a register with their Jaccard similarity under these weights, which are all equal
+unless repeated shingles are to count for more.  Arrivals later than all
 registers' first ones are never drawn.  Texts that agree in a whole band of
-registers are compared by their shingles.
+registers are compared by their shingles, under the same weights.
 """
 
 from __future__ import annotations
@@ -61,6 +62,11 @@ def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return (keys >> np.uint64(HASH_BITS)).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1), times
 
 
+def shingle_weights(times: np.ndarray, counted: bool) -> np.ndarray:
+    """Weight of shingles that a text has so many times: 1, or growing with the logarithm if ``counted``."""
+    return 1 + np.log(times) if counted else np.ones(len(times))
+
+
 def signatures(row: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
     """For each text the elements that reach its registers first."""
     first, holder = np.full(texts * REGISTERS, np.inf), np.zeros(texts * REGISTERS, np.uint64)
@@ -78,19 +84,20 @@ def signatures(row: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
     return holder.reshape(-1, REGISTERS)
 
 
-def sign_texts(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``content`` (equal for equal sets of shingles) and ``bands`` of every text with words."""
+def sign_texts(docs: DataFrame, words: int, counted: bool = False) -> DataFrame:
+    """``doc_id``, ``content`` (equal for equal shingles and weights) and ``bands`` of every text with words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=4 << 20):
             row, element, times = shingles(batch.column("text"), words)
-            held = signatures(row, element, 1 + np.log(times), batch.num_rows).reshape(-1, BANDS, ROWS)
+            weight = shingle_weights(times, counted)
+            held = signatures(row, element, weight, batch.num_rows).reshape(-1, BANDS, ROWS)
             bands = np.zeros(held.shape[:2], np.uint64)
             for i in range(ROWS):
                 bands = scrambled(bands + held[:, :, i] + np.uint64(1))
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
             some = np.flatnonzero(np.diff(ends))
-            content = [hashlib.blake2b(element[ends[i]:ends[i + 1]].tobytes(), digest_size=16).digest() for i in some]
+            content = [hashlib.blake2b(element[ends[i]:ends[i + 1]].tobytes() + (weight[ends[i]:ends[i + 1]].tobytes() if counted else b""), digest_size=16).digest() for i in some]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(some)), pa.array(content, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), pa.array(bands[some].view(np.int64).ravel()))], names=["doc_id", "content", "bands"])
@@ -133,46 +140,55 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, thr
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, class_id, held in zip(*(batch.column(c) for c in ("doc_id", "class_id", "set")), strict=True):
+            for doc_id, class_id, held, weights in zip(*(batch.column(c) for c in ("doc_id", "class_id", "set", "weights")), strict=True):
                 shingle = np.frombuffer(held.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingle), x)) for x in (doc_id.as_py(), class_id.as_py(), len(shingle))] + [pa.array(shingle)],
-                                                 names=["doc_id", "class_id", "size", "shingle"])
+                weight = np.frombuffer(weights.as_buffer()) if len(weights.as_buffer()) else np.ones(len(shingle))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingle), x)) for x in (doc_id.as_py(), class_id.as_py(), weight.sum())] + [pa.array(shingle), pa.array(weight)],
+                                                 names=["doc_id", "class_id", "size", "shingle", "weight"])
 
-    spelled = stored(sets.join(unsettled, "doc_id").mapInArrow(spread, "doc_id long, class_id long, size long, shingle long"), "shingles")
+    spelled = stored(sets.join(unsettled, "doc_id").mapInArrow(spread, "doc_id long, class_id long, size double, shingle long, weight double"), "shingles")
     ranked = spelled.join(spelled.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
-    ranked = ranked.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle")))
-    early = stored(ranked.where((F.col("texts") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1)), "early-shingles")
+    until = Window.partitionBy("doc_id").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("left", F.col("size") - F.sum("weight").over(until) + F.col("weight"))  # weight from this shingle on
+    early = stored(ranked.where((F.col("texts") > 1) & (F.col("left") >= F.col("size") * threshold - 1e-6)), "early-shingles")
     # Of two texts in different classes, one at least is outside the shingle's largest class.
     largest = early.groupBy("shingle", "class_id").count().groupBy("shingle").agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
     x, y = early.join(largest, "shingle").where("class_id != largest").alias("x"), early.alias("y")
-    left = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place")) + 1
-    enough = left >= F.expr("x.size + y.size") * (threshold / (1 + threshold)) - 1e-6
+    enough = F.least("x.left", "y.left") >= F.expr("x.size + y.size") * (threshold / (1 + threshold)) - 1e-6
     return (
         x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class_id") != F.col("y.class_id")) & enough)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     )
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``set``, its sorted shingles as 64-bit numbers."""
+def shingle_sets(docs: DataFrame, words: int, counted: bool = False) -> DataFrame:
+    """``doc_id``, ``set``, its sorted shingles as 64-bit numbers, and their ``weights``, empty if all are 1."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            row, element, _ = shingles(batch.column("text"), words)
+            row, element, times = shingles(batch.column("text"), words)
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([element[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], names=["doc_id", "set"])
+            weight = shingle_weights(times, True) if counted else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()) for x in (element, weight))],
+                                             names=["doc_id", "set", "weights"])
 
-    return docs.select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(gather, "doc_id long, set binary")
+    return docs.select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(gather, "doc_id long, set binary, weights binary")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs whose sets of shingles have at least this Jaccard similarity."""
+    """Those pairs whose shingles have at least this Jaccard similarity under their weights."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+            for a, b, weights_a, weights_b in zip(*(batch.column(c) for c in ("set_a", "set_b", "weights_a", "weights_b")), strict=True):
                 x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                if len(weights_a.as_buffer()):
+                    u, v = np.frombuffer(weights_a.as_buffer()), np.frombuffer(weights_b.as_buffer())
+                    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+                    common = np.minimum(u[i], v[j]).sum()
+                    held.append(common >= threshold * (u.sum() + v.sum() - common) - 1e-9)
+                    continue
                 small, large = sorted((len(x), len(y)))
                 if small < threshold * large:
                     held.append(False)
@@ -182,22 +198,23 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
                 held.append(common >= threshold * (small + large - common))
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
 
-    first, second = (sets.select(F.col("doc_id").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    first, second = (sets.select(F.col("doc_id").alias(x), F.col("set").alias(f"set_{x}"), F.col("weights").alias(f"weights_{x}")) for x in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b", "weights_a", "weights_b").mapInArrow(compare, "a long, b long")
 
 
-def group_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def group_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, counted: bool = False) -> DataFrame:
     """Group of every document: ``doc_id``, ``class_id`` and ``kept``.
 
     Texts whose sets of ``words``-word shingles have a Jaccard similarity of at least
-    ``threshold`` belong together, as do texts connected through others.  A class is
+    ``threshold`` belong together, as do texts connected through others.  With ``counted``
+    a shingle weighs more the more often a text has it, in search and comparison.  A class is
     named by its smallest id, whose document is the one to keep.  Texts without words
     (null, empty) are classes of their own, and rows without an id are left out.
     """
-    signed = stored(sign_texts(docs, words), "signatures")
+    signed = stored(sign_texts(docs, words, counted), "signatures")
     contents = stored(signed.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "contents")
     members = stored(band_members(contents), "bands")
-    sets = stored(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), words), "sets")
+    sets = stored(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), words, counted), "sets")
     links = stored(similar_pairs(stored(central_pairs(members), "pairs"), sets, threshold), "similar")
     classes = connected_components(links)
     more = stored(similar_pairs(stored(remaining_pairs(members, classes, sets, threshold), "remaining"), sets, threshold), "similar")

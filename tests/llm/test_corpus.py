@@ -160,6 +160,20 @@ def test_near_copies(docs, rows, empty):
     assert near_copies.group_near_copies(empty).count() == 0
 
 
+def test_near_copies_that_repeat_different_lines(spark):
+    """Made-up pairs that share 90 of 100 shingles; each text repeats a line of its own 30 times."""
+    texts = []
+    for pair in range(20):
+        shared = [f"p{pair}w{k}" for k in range(94)]
+        texts += [" ".join(shared + [f"p{pair}{side}{k}" for k in range(6)] * 30) for side in "ab"]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    assert all(len(a & b) >= .8 * len(a | b) for a, b in zip(sets[::2], sets[1::2], strict=True))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.group_near_copies(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(40)}
+    assert all(r.kept for r in near_copies.group_near_copies(docs, counted=True).collect())
+
+
 def test_near_copies_that_no_typical_text_links(spark):
     """One large group of a template's made-up fillings: every similar pair is found without comparing all."""
     chance = random.Random(7)
