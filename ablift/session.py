@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+PRIVATE_FOLDER = "ablift.checkpoint.dir"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "ablift") -> SparkSession:
@@ -41,16 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     A cluster names it in ``spark.checkpoint.dir``.  Only a local session,
     whose executors share the machine's folders, may leave it unset; a fresh
-    private folder is then recorded in the session, so every job of the run
-    agrees on it.
+    private folder is then recorded in the session under ``ablift.checkpoint.dir``,
+    so every job of the run agrees on it.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(PRIVATE_FOLDER, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ablift-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(PRIVATE_FOLDER, root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root
