@@ -43,16 +43,22 @@ def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of DLMF 8.17.22, from its tail upwards."""
-    terms = int(60 + 6 * math.sqrt(max(a.max(), b.max())))
-    value = np.ones_like(x)
-    for m in range(terms, -1, -1):
-        if m:
-            even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        value = 1 + odd / value
+    """The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of DLMF 8.17.22.
+
+    Successive convergents are ratios of two sequences that share a recurrence; only
+    the ratios of neighbours are kept, and steps end once none changes the value.
+    """
+    upper, lower, value = np.ones_like(x), np.zeros_like(x), np.ones_like(x)
+    for m in range(int(100 + 10 * math.sqrt(max(a.max(), b.max())))):
+        before = value
+        coefficients = [-(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))]
         if m:
-            value = 1 + even / value
+            coefficients.insert(0, m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)))
+        for d in coefficients:
+            upper, lower = 1 + d / upper, 1 / (1 + d * lower)
+            value = value * upper * lower
+        if (np.abs(value - before) <= 1e-15 * np.abs(value)).all():
+            break
     return 1 / value
 
 
@@ -116,8 +122,8 @@ def t_quantile(p, df, iterations: int = 60) -> np.ndarray:
         bad = ~np.isfinite(nxt) | (nxt <= lo) | (nxt >= hi)
         mid = np.where(np.isfinite(hi), 0.5 * (lo + hi), np.maximum(2.0 * q, 1.0))
         nxt = np.where(bad, mid, nxt)
-        done = np.abs(nxt - q) <= 1e-14 * np.maximum(1.0, np.abs(q))
-        q = nxt
+        done = (np.abs(nxt - q) <= 1e-13 * np.maximum(1.0, np.abs(q))) | (np.abs(f) <= 2e-16)
+        q = np.where(f == 0, q, nxt)
         if done.all():
             break
     out[ok] = np.where(p[ok] >= 0.5, q, -q)
@@ -131,14 +137,17 @@ def t_test_power(n1, ratio, effect, alpha) -> np.ndarray:
     nc2 = effect * effect * n1 * ratio / (1.0 + ratio)
     c = t_quantile(1.0 - alpha / 2.0, df)
     x = c * c / (c * c + df)
-    half = nc2 / 2.0
+    half, b = nc2 / 2.0, df / 2.0
     terms = int(np.nanmax(half + 10.0 * np.sqrt(half) + 20.0)) if half.size else 20
-    cdf = np.zeros(df.shape)
-    log_pois = -half
+    # I_x(a + 1, b) = I_x(a, b) - x^a (1 - x)^b / (a B(a, b)), so one incomplete beta serves all terms.
+    part = betainc(0.5, b, x)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        step = np.exp(0.5 * np.log(x) + b * np.log1p(-x) - log_beta(np.full(b.shape, 0.5), b)) / 0.5
+    cdf, log_poisson = np.zeros(df.shape), -half
     for j in range(terms):
-        if j > 0:
-            log_pois = log_pois + np.log(np.maximum(half, _TINY)) - math.log(j)
-        cdf = cdf + np.exp(log_pois) * betainc(0.5 + j, df / 2.0, x)
+        cdf = cdf + np.exp(log_poisson) * np.maximum(part, 0)
+        part, step = part - step, step * x * (0.5 + b + j) / (1.5 + j)
+        log_poisson = log_poisson + np.log(np.maximum(half, _TINY)) - math.log(j + 1)
     return 1.0 - cdf
 
 

@@ -42,6 +42,8 @@ REPLICATES = 10_000
 BLOCK_TARGET = 20_000
 # Values drawn per NumPy chunk (chunk x replicates weights in memory).
 CHUNK = 256
+# Cells of the lattice on which the distribution of a resampled sum is worked out.
+SUM_CELLS = 1 << 18
 # Counts drawn at once (replicates x values) by the exact-size resamples.
 DRAWN_CELLS = 10_000_000
 ARM_KEYS = [*GROUP, "arm"]
@@ -102,34 +104,72 @@ def bootstrap_sums(samples: DataFrame, replicates: int = REPLICATES, seed: int =
     return partial.groupBy(*ARM_KEYS, "replicate").agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx"))
 
 
-def bootstrap_mean_moments(samples: DataFrame, reps_per_group: DataFrame, seed: int = SEED, span: int = 20_000) -> DataFrame:
+def resampled_sum(chances: np.ndarray, draws: int) -> np.ndarray:
+    """Distribution of the sum, modulo ``len(chances)``, of ``draws`` independent cell numbers."""
+    spectrum = np.fft.rfft(chances / chances.sum()) ** float(draws)
+    total = np.fft.irfft(spectrum, len(chances))
+    total[total < 1e-15] = 0  # rounding noise
+    return total / total.sum()
+
+
+def _mean_moments(seed: int, cells: int):
+    """Moments of ``reps`` resampled means of one arm, from the cells that its values fall into."""
+    def draw(pdf: pd.DataFrame) -> pd.DataFrame:
+        arm = pdf.iloc[0]
+        n, reps = int(arm["n"]), int(arm["reps"])
+        chances = np.bincount(pdf["cell"], pdf["weight"], cells)
+        total = resampled_sum(chances, n)
+        expected = n * (arm["mean"] - arm["low"]) / arm["step"]
+        apart = np.mod(np.arange(cells) - expected + cells / 2, cells) - cells / 2
+        some = np.flatnonzero(total)
+        apart, total = apart[some], total[some]
+        apart -= total @ apart
+        spread = total @ apart**2
+        if spread > 0:  # the cells' borders widen the distribution a little
+            apart *= math.sqrt(n * arm["variance"] / spread)
+        times = sampling.generator(seed, int(arm["key"])).multinomial(reps, total)
+        off = times @ apart / reps
+        return pdf[ARM_KEYS].head(1).assign(
+            r=reps, m=arm["mean"] + off / n, v=times @ (apart - off) ** 2 / (reps - 1) / n**2 if reps > 1 else None)
+    return draw
+
+
+def bootstrap_mean_moments(samples: DataFrame, reps_per_group: DataFrame, seed: int = SEED, cells: int = SUM_CELLS) -> DataFrame:
     """(experiment, metric, arm, r, m, v): number, mean and variance of resampled means.
 
-    ``reps_per_group`` (experiment, metric, reps) says how many to draw.  A task draws
-    ``span`` replicates of one arm from its distinct values and returns their
-    moments only, so any number of replicates can be asked for.
+    ``reps_per_group`` (experiment, metric, reps) says how many to draw.  The sum of a
+    whole resample has a known distribution, the n-fold convolution of the arm's
+    values, and all replicates are drawn from it at once: a billion cost as much as ten.
+
+    Values are counted on a lattice of at most ``cells`` cells, wide enough for every
+    sum that Bernstein's inequality leaves a chance above 1e-13.  It is the
+    values' own lattice (whole numbers, cents, hundredths of cents) where that fits, and so exact.  Otherwise
+    a value between two cells is shared by them, which keeps the mean, and the variance is set right afterwards.
     """
-    def draw(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = int(pdf["first"].iloc[0])
-        count = int(min(span, pdf["reps"].iloc[0] + 1 - first))
-        pdf = pdf.sort_values("value")
-        rng = sampling.generator(seed, int(pdf["key"].iloc[0]) ^ first)
-        lam, values, sw, swx = pdf["c"].to_numpy(dtype=float), pdf["value"].to_numpy(dtype=float), np.zeros(count), np.zeros(count)
-        for rate, value in zip(lam, values):
-            weights = rng.poisson(rate, count)
-            sw += weights
-            swx += value * weights
-        means = swx[sw > 0] / sw[sw > 0]
-        center = means.mean() if len(means) else 0.0
-        return pdf[ARM_KEYS].head(1).assign(r=len(means), m=center, s=((means - center) ** 2).sum())
-
-    counts = arm_value_counts(samples, seed).join(reps_per_group.select(*GROUP, "reps"), GROUP)
-    spans = counts.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), F.col("reps").cast("long"), F.lit(span).cast("long"))))
-    parts = spans.groupBy(*ARM_KEYS, "first").applyInPandas(draw, "experiment string, metric string, arm int, r long, m double, s double")
-    n, mean = F.sum("r"), F.sum(F.col("r") * F.col("m")) / F.sum("r")
-    between = F.sum(F.col("r") * F.col("m") * F.col("m")) - n * mean * mean
-    return parts.where("r > 0").groupBy(*ARM_KEYS).agg(
-        n.alias("r"), mean.alias("m"), F.when(n > 1, (F.sum("s") + F.greatest(between, F.lit(0.0))) / (n - 1)).alias("v"))
+    value = F.col("value")
+    unit = F.lit(None).cast("double")
+    for size in (1e-4, 1e-2, 1.0):  # the coarsest that holds all values wins
+        unit = F.when(F.bool_and(F.abs(value / size - F.round(value / size)) < 1e-6), size).otherwise(unit)
+    arms = samples.groupBy(*ARM_KEYS).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"), F.max("value").alias("high"), unit.alias("unit"))
+    farthest = F.greatest(F.col("high") - F.col("mean"), F.col("mean") - F.col("low"))
+    jumps = farthest * (32 / 3)
+    reach = F.least(F.col("n") * farthest, jumps + F.sqrt(jumps * jumps + 64 * F.col("n") * F.col("variance")))
+    fits = F.coalesce(2 * reach / F.col("unit") < cells - 2, F.lit(False))
+    arms = arms.where("n > 0").withColumn("exact", fits).withColumn(
+        "step", F.when(fits, F.col("unit")).otherwise(2 * reach / (cells - 2)))
+    arms = arms.join(reps_per_group.select(*GROUP, "reps"), GROUP).withColumn("key", _key(seed, "means", *ARM_KEYS))
+    place = (value - F.col("low")) / F.col("step")
+    placed = samples.groupBy(*ARM_KEYS, "value").count().join(arms, ARM_KEYS).withColumn("place", F.when(F.col("exact"), F.round(place)).otherwise(place))
+    upper = F.col("place") - F.floor("place")
+    shares = F.explode(F.array(F.struct(F.floor("place").alias("cell"), (1 - upper).alias("share")), F.struct((F.floor("place") + 1).alias("cell"), upper.alias("share"))))
+    arm_columns = ["n", "reps", "mean", "variance", "low", "step", "key"]
+    lattice = (
+        placed.select(*ARM_KEYS, *arm_columns, "count", shares.alias("s")).where("s.share > 0")
+        .groupBy(*ARM_KEYS, *arm_columns, F.pmod("s.cell", F.lit(cells)).alias("cell")).agg(F.sum(F.col("count") * F.col("s.share")).alias("weight"))
+    )
+    return lattice.groupBy(*ARM_KEYS).applyInPandas(_mean_moments(seed, cells), "experiment string, metric string, arm int, r long, m double, v double")
 
 
 def bootstrap_arm_means(samples: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:

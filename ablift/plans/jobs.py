@@ -156,21 +156,22 @@ def sample_size_check_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def t_test(spark: SparkSession, folder: str) -> DataFrame:
-    load = Load(spark, folder)
-    sizes = parametric.sample_size_check(load.user_metrics, load.min_effects())
-    return parametric.t_test(load.user_metrics, sizes).select(*parametric.T_COLUMNS)
+    return run_t_test(spark, folder)
 
 
 def t_test_pooled(spark: SparkSession, folder: str) -> DataFrame:
-    load = Load(spark, folder)
-    sizes = parametric.sample_size_check(load.user_metrics, load.min_effects())
-    return parametric.t_test(load.user_metrics, sizes, equal_var=True).select(*parametric.T_COLUMNS)
+    return run_t_test(spark, folder, equal_var=True)
+
+
+def run_t_test(spark: SparkSession, folder: str, equal_var: bool = False) -> DataFrame:
+    """The samples are stored first, since sizes and statistics both read them."""
+    a = _analysis(spark, folder)
+    return parametric.t_test(a.samples, a.sizes, equal_var=equal_var).select(*parametric.T_COLUMNS)
 
 
 def t_test_compat(spark: SparkSession, folder: str) -> DataFrame:
-    load = Load(spark, folder)
-    analysis = Analysis(load.user_metrics_compat, load.min_effects(), compat=True)
-    return run_tests(analysis, ["t_test"]).drop("sufficient")
+    """The original t-test, on bootstrap means of each arm instead of users."""
+    return run_tests(_analysis(spark, folder, compat=True), ["t_test"]).drop("sufficient")
 
 
 def revenue_lift_ttest(spark: SparkSession, folder: str) -> DataFrame:

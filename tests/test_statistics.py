@@ -87,3 +87,44 @@ def test_multinomial_bootstrap_se(spark, known):
 def test_a12_bootstrap_centre(spark, known):
     st = resampling.a12_bootstrap(known, replicates=2000).agg(F.avg("value")).first()
     assert st[0] == pytest.approx(0.866667, abs=0.02)
+
+
+def test_required_sizes_of_small_effects():
+    """Power at the size found, by the non-central t's mixture of incomplete betas term by term."""
+    n, ratio, effect = dist.required_n1(0.02, 1.5, 0.12, 0.8), 1.5, 0.02
+    df, half = n * (1 + ratio) - 2, effect**2 * n * ratio / (1 + ratio) / 2
+    c = dist.t_quantile(0.94, df)
+    terms = [math.exp(-half + j * math.log(half) - math.lgamma(j + 1)) * float(dist.betainc(0.5 + j, df / 2, c * c / (c * c + df))) for j in range(60)]
+    assert 1 - sum(terms) == pytest.approx(0.8, abs=1e-9)
+
+
+def test_resampled_sum_by_convolution():
+    chances = np.array([0.5, 0.2, 0.0, 0.3] + [0.0] * 28)
+    expected = np.ones(1)
+    for _ in range(7):
+        expected = np.convolve(expected, chances[:4])
+    assert resampling.resampled_sum(chances, 7)[:22] == pytest.approx(expected, abs=1e-14)
+
+
+@pytest.mark.parametrize("cells", [1 << 18, 1 << 12])
+def test_moments_of_resampled_means_agree_with_plain_resampling(spark, cells):
+    rng = np.random.default_rng(4)
+    a, b = rng.exponential(20, 60).round(2), rng.poisson(3, 45)
+    s = samples_df(spark, {("e", "m"): (a, b)})
+    reps = spark.createDataFrame([("e", "m", 1_000_000)], "experiment string, metric string, reps long")
+    got = {r.arm: r for r in resampling.bootstrap_mean_moments(s, reps, cells=cells).collect()}
+    for arm, values in enumerate((a, b)):
+        plain = rng.choice(values, (100_000, len(values))).mean(axis=1)
+        assert got[arm].r == 1_000_000
+        assert got[arm].m == pytest.approx(values.mean(), abs=5 * math.sqrt(values.var() / len(values) / 1e6))
+        assert got[arm].v == pytest.approx(values.var() / len(values), rel=0.01)
+        assert got[arm].v == pytest.approx(plain.var(), rel=0.03)
+
+
+def test_t_test_on_bootstrap_means(spark, known):
+    """Its statistic is the users' z-score times the root of the number of replicates."""
+    sizes = spark.createDataFrame([("e", "m", 2_000_000_000, True)], "experiment string, metric string, n_required long, sufficient boolean")
+    r = hypothesis.t_test_compat(known, sizes).first()
+    z = (np.mean(B) - np.mean(A)) / math.sqrt(np.var(A) / len(A) + np.var(B) / len(B))
+    assert r.replicates == 2_000_000_000 and r.decision == "ACCEPT" and r.direction == "+"
+    assert r.statistic == pytest.approx(z * math.sqrt(r.replicates), rel=0.001)
