@@ -42,6 +42,12 @@ def file_date(name: Column) -> Column:
     return F.when(tok.rlike(ISO_DATE), F.try_to_date(tok, "yyyy-MM-dd"))
 
 
+def is_redelivery(name: Column) -> Column:
+    """Whether ``redo`` is among the tokens after the date: the file repeats one sent before."""
+    tokens = F.split(stem(name), "_")
+    return F.array_contains(F.slice(tokens, F.lit(4), F.greatest(F.size(tokens), F.lit(1))), "redo")
+
+
 def dataset_of(name: Column) -> Column:
     """Dataset a file name belongs to by its case-sensitive prefix, else null."""
     expr = None

@@ -19,10 +19,11 @@ null map, so a broken payload never aborts a load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PAYLOAD_SCHEMA = "map<string,variant>"
+STRICT = {"allowNonNumericNumbers": "false"}
+END = "end of payload"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -32,9 +33,25 @@ def json_text(payload: Column) -> Column:
     return F.regexp_replace(payload, "'", '"')
 
 
+def whole_value(payload: Column, kind: str) -> Column:
+    """The payload read as one JSON value of this type, null if it is anything else.
+
+    The reader stops at the end of the first value and ignores what follows.  So the text is
+    read as the first of two entries of a list, which both must be there.
+    """
+    entries = F.from_json(F.concat(F.lit("["), json_text(payload), F.lit(f',{{"{END}":0}}]')), f"array<{kind}>", STRICT)
+    last = F.get(entries, F.lit(1)).cast("map<string,variant>") if kind == "variant" else F.get(entries, F.lit(1))
+    return F.when((F.size(entries) == 2) & F.map_contains_key(last, END), F.get(entries, F.lit(0)))
+
+
 def parsed_payload(payload: Column) -> Column:
     """``map<string, variant>`` of the payload, null when it is no JSON object."""
-    return F.from_json(json_text(payload), PAYLOAD_SCHEMA)
+    return whole_value(payload, "map<string,variant>")
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let nested objects repeat a key, which loses the whole payload otherwise; a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def flag_value(value: Column) -> Column:
@@ -78,6 +95,7 @@ def flags_column(payload: Column) -> Column:
 
 def with_flags(df: DataFrame, payload_col: str = "ampl_user_data", out_col: str = "flags") -> DataFrame:
     """Add ``out_col`` (``map<string, boolean>``) parsed from ``payload_col``."""
+    allow_repeated_keys(df.sparkSession)
     return df.withColumn(out_col, flags_column(F.col(payload_col)))
 
 
@@ -92,11 +110,10 @@ def payload_problem(payload: Column) -> Column:
     ``null`` for a null payload, ``empty`` for blank text, ``not_object`` for
     valid JSON that is not an object, ``not_json`` for anything else.
     """
-    text = json_text(payload)
     return (
         F.when(payload.isNull(), F.lit("null"))
         .when(payload.rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.from_json(text, PAYLOAD_SCHEMA).isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+        .when(parsed_payload(payload).isNotNull(), F.lit(None).cast("string"))
+        .when(whole_value(payload, "variant").isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablift.functions.distributions import erfc_udf
-from ablift.functions.flags import parsed_payload
+from ablift.functions.flags import allow_repeated_keys, parsed_payload
 from ablift.operators.assignment import eligible
 from ablift.operators.metrics import GROUP, arm_summary
 from ablift.operators.parametric import t_statistics
@@ -65,6 +65,7 @@ def payload_text(payload: F.Column, key: str) -> F.Column:
 
 def user_segments(latest: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each user's country and platform, from the snapshot of the last day."""
+    allow_repeated_keys(snapshots.sparkSession)
     last = latest.groupBy("user_id").agg(F.max_by(F.struct("file_name", "line_no"), "date").alias("l")).select("user_id", "l.*")
     payloads = snapshots.join(last, ["user_id", "file_name", "line_no"], "left_semi").groupBy("user_id").agg(F.min("ampl_user_data").alias("payload"))
     return payloads.select("user_id", *[payload_text(F.col("payload"), s).alias(s) for s in SEGMENTS])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablift.functions.files import file_date
-from ablift.functions.flags import experiment_flags, payload_problem, with_flags
+from ablift.functions.flags import allow_repeated_keys, experiment_flags, payload_problem, with_flags
 
 PAYMENT_COLUMNS = ["insert_id", "user_id", "ts", "price_usd", "date", "file_name", "line_no"]
 
@@ -33,6 +33,7 @@ def parse_flags(snapshots: DataFrame) -> DataFrame:
 
 def payload_validation(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows whose payload is not one JSON object, with the reason."""
+    allow_repeated_keys(snapshots.sparkSession)
     return (
         snapshots.select(
             "file_name", "line_no", "user_id", "ampl_user_data",

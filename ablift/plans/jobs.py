@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ablift.functions.files import is_redelivery
 from ablift.operators import (
-    assignment, breakdowns, cleaning, decisions, hypothesis, merge, metrics, parametric, quality, ranks,
-    resampling, summaries,
+    assignment, breakdowns, cleaning, decisions, differences, hypothesis, merge, metrics, parametric, quality,
+    ranks, resampling, summaries, timeline,
 )
 from ablift.operators.metrics import GROUP
 from ablift.plans.analysis import POOLED_REGISTRY, Analysis, analyze, distribution_markers, run_tests
@@ -92,6 +93,16 @@ def data_quality(spark: SparkSession, folder: str) -> DataFrame:
                                 load.experiments, load.assignments)
 
 
+def redelivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What re-delivered files change in the tables that the analysis reads."""
+    after = Load(spark, folder)
+    first = {name: getattr(after, name).where(~is_redelivery(F.col("file_name"))) for name in ("snapshots", "messages", "payments")}
+    before = Load(spark, folder, exports=first)
+    tables_by_key = {"user_days": ["user_id", "date"], "assignments": ["experiment", "user_id"], "user_metrics": ["experiment", "metric", "user_id"]}
+    rows = [differences.compare_tables(getattr(before, name), getattr(after, name), keys, name) for name, keys in tables_by_key.items()]
+    return rows[0].union(rows[1]).union(rows[2])
+
+
 # ------------------------------------------------------------------ assignment and metrics
 
 def encode_arm(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +194,10 @@ def segment_effects(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.segment_effects(load.user_metrics, breakdowns.user_segments(load.latest, load.snapshots))
 
 
+def experiment_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.experiment_timeline(Load(spark, folder).user_days)
+
+
 def experiment_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.experiment_interactions(Load(spark, folder).metric_wide)
 

@@ -21,12 +21,16 @@ def _value(v):
     return None
 
 
+def _refuse(name):
+    raise ValueError(f"{name} is no JSON number")
+
+
 def parse_payload(text):
     """Flags of one payload by the rule, or None when it is no JSON object."""
     if text is None:
         return None
     try:
-        obj = json.loads(text.replace("'", '"'), object_pairs_hook=lambda pairs: pairs)
+        obj = json.loads(text.replace("'", '"'), object_pairs_hook=lambda pairs: pairs, parse_constant=_refuse)
     except ValueError:
         return None
     if not isinstance(obj, list) or (obj and not isinstance(obj[0], tuple)):

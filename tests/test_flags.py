@@ -11,6 +11,9 @@ CASES = [
     ("{'a': null, 'b': '', 'c': 'off', 'd': 'true', 'e': '0.7', 'f': [1], 'g': {'x': 1}}", dict.fromkeys("abcdefg", None)),
     ("{'a': ' 7 ', 'a$': '0'}", {"a": False}),
     ("None", None), ("True", None), ("", None), (None, None), ("{'city': 'Qal'at Sura'}", None),
+    ('{"exp_a": 1} x', None), ('{"exp_a": 1}}', None), ('{"exp_a": 1} {"exp_b": 1}', None), ('{"exp_a": 1}, {"exp_b": 1}', None),
+    ('{"exp_a": 1}]', None), ('{"exp_a": 1},{}] x', None), ('{"exp_a": NaN}', None), ('{"exp_a": Infinity}', None),
+    ('{"exp_a": {"x": 1, "x": 2}, "exp_b": 1}', {"exp_a": None, "exp_b": True}), ("{}", {}),
     ("[1, 2]", None), ('{"$exp_b": "1"}', {"exp_b": True}),
 ]
 
@@ -19,13 +22,14 @@ def test_flag_values(spark):
     df = spark.createDataFrame([(c,) for c, _ in CASES], "ampl_user_data string")
     got = [None if r.flags is None else dict(r.flags) for r in with_flags(df).collect()]
     assert got == [e for _, e in CASES]
+    assert got == [parse_payload(text) for text, _ in CASES]
 
 
 def test_problem_reasons(spark):
-    rows = [(None,), ("",), ("  ",), ("[1]",), ("5",), ("None",), ("{'a': 'it's'}",), ("{'a': 1}",)]
+    rows = [(None,), ("",), ("  ",), ("[1]",), ("5",), ("None",), ("{'a': 'it's'}",), ("{'a': 1}",), ("{'a': 1} x",), ("null",), ("5 6",), ("NaN",)]
     df = spark.createDataFrame(rows, "p string")
     got = [r[0] for r in df.select(payload_problem(F.col("p"))).collect()]
-    assert got == ["null", "empty", "empty", "not_object", "not_object", "not_json", "not_json", None]
+    assert got == ["null", "empty", "empty", "not_object", "not_object", "not_json", "not_json", None, "not_json", "not_object", "not_json", "not_json"]
 
 
 def test_matches_brute_force_on_tables(spark, data_dir):
