@@ -66,6 +66,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.alphabet = byte_alphabet()
         self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
         with open(path, encoding="utf-8") as source:
             described = json.load(source)
         before, normal = described["pre_tokenizer"] or {}, described["normalizer"]
@@ -80,12 +81,17 @@ class TextEncoder:
 
     def _merge(self, word: str) -> bytes:
         spelled = word.encode().decode("latin-1").translate(self.alphabet)
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        ids = array("I", [t.id for t in self.merge(spelled)]).tobytes()
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
         self.known[word] = ids
         return ids
 
+    def _spaced(self, words: list[str]) -> list[bytes]:
+        """Ids of words with the space before them.  One of letters only is not split any further."""
+        known, merge, piece = self.known, self._merge, self._piece
+        return [known.get(w) or merge(w) if w[1:].isalpha() else piece(w) for w in [f" {w}" for w in words]]
+
     def _piece(self, text: str) -> bytes:
         if not self.spaced:
             text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
@@ -114,7 +120,7 @@ class TextEncoder:
             codes = coded.indices.to_numpy().astype(np.int64)
             distinct = coded.dictionary.to_pylist()
             if self.spaced:  # all but a text's first word have a space before them
-                pieces = [self._piece(" " + w) for w in distinct]
+                pieces = self._spaced(distinct)
                 opening, where = np.unique(codes[firsts], return_inverse=True)
                 codes[firsts] = len(pieces) + where
                 pieces += [self._piece(distinct[c]) for c in opening]
