@@ -16,6 +16,7 @@ order or which task handles a value.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -74,3 +75,40 @@ def poisson_weights(keys: np.ndarray, lam: np.ndarray, first: int, count: int) -
 def generator(*keys: int) -> np.random.Generator:
     """NumPy generator seeded from 64-bit keys (signed or unsigned)."""
     return np.random.default_rng([int(k) & 0xFFFFFFFFFFFFFFFF for k in keys])
+
+
+def hypergeometric(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, draws: np.ndarray, most: int = 10**9) -> np.ndarray:
+    """How many good ones are among ``draws`` taken without replacement, from populations of any size.
+
+    NumPy's sampler takes less than ``most`` of each kind.  Beyond that everyone is taken with the same
+    probability first, which gives about the right number; then the few too many are put
+    back, or the few missing taken, at random.
+    """
+    if max(good.max(initial=0), bad.max(initial=0)) < most:
+        return rng.hypergeometric(good, bad, draws)
+    taken = np.zeros(draws.shape, np.int64)
+    if draws.max() <= 32:
+        for turn in range(draws.max()):
+            chance = (good - taken) / np.maximum(good + bad - turn, 1)
+            taken += (rng.random(draws.shape) < chance) & (turn < draws)
+        return taken
+    chance = draws / np.maximum(good + bad, 1)
+    taken, others = rng.binomial(good, chance), rng.binomial(bad, chance)
+    missing = draws - taken - others
+    return (taken + hypergeometric(rng, good - taken, bad - others, np.maximum(missing, 0), most)
+            - hypergeometric(rng, taken, others, np.maximum(-missing, 0), most))
+
+
+def split_draws(rng: np.random.Generator, sizes: np.ndarray, draws: np.ndarray, replace: bool) -> Iterator[np.ndarray]:
+    """Split every number of draws from a population among its parts, one part after the other."""
+    left, rest = draws.copy(), int(sizes.sum())
+    for size in sizes.tolist():
+        rest -= size
+        if not rest:
+            part = left
+        elif replace:
+            part = rng.binomial(left, size / (size + rest))
+        else:
+            part = hypergeometric(rng, np.full(left.shape, size), np.full(left.shape, rest), left)
+        left = left - part
+        yield part

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ablift.functions.files import file_date
@@ -67,7 +67,7 @@ def drop_unflagged(snapshots: DataFrame, prefix: str = "exp") -> DataFrame:
     )
 
 
-def _latest_order() -> F.Column:
+def _latest_order() -> Column:
     # A null ts wins, then the greatest ts, file_name and line_no.
     return F.struct(F.col("ts").isNull(), "ts", "file_name", "line_no")
 
@@ -95,19 +95,22 @@ def latest_snapshot_per_file(flagged: DataFrame) -> DataFrame:
     )
 
 
+def earliest_payment() -> Column:
+    """Aggregate that picks the row of an ``insert_id`` to keep; see :func:`dedup_payments`."""
+    order = F.struct(F.col("ts").isNull(), "ts", F.col("date").isNull(), "date", "file_name", "line_no")
+    return F.min_by(F.struct(*PAYMENT_COLUMNS[1:]), order)
+
+
 def dedup_payments(payments: DataFrame) -> DataFrame:
     """The earliest row of every ``insert_id`` across all files.
 
     Null ids form one group.  Smallest ts wins (null only when all are null),
     then the earliest file date, file_name and line_no.
     """
-    dated = with_file_date(payments)
-    order = F.struct(F.col("ts").isNull(), "ts", F.col("date").isNull(), "date", "file_name", "line_no")
-    winner = F.min_by(F.struct(*PAYMENT_COLUMNS[1:]), order)
-    return dated.groupBy("insert_id").agg(winner.alias("w")).select("insert_id", "w.*")
+    return with_file_date(payments).groupBy("insert_id").agg(earliest_payment().alias("w")).select("insert_id", "w.*")
 
 
-def wall_clock_micros(ts: F.Column) -> F.Column:
+def wall_clock_micros(ts: Column) -> Column:
     """Microseconds since 1970 on the clock that ``ts`` shows, whatever the session's time zone."""
     seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
     return F.unix_date(ts.cast("date")).cast("long") * 86_400_000_000 + seconds.cast("long") * 1_000_000 + (

@@ -13,9 +13,8 @@ the work is distinct values x replicates, never users x replicates.
   weight totals and within-range U per replicate, and a prefix sum over
   ranges completes U.
 * Exact-size resamples (multinomial bootstrap, permutation): values are cut
-  into hash blocks; each replicate's draws are first split across blocks
-  (multinomial / multivariate hypergeometric over block sizes), then within
-  each block over its values.  That two-level allocation is exact.
+  into hash blocks; each replicate's draws are split down a tree of blocks
+  by their sizes, then within each block over its values.  That is exact.
 * Permutation groups with at most R distinct splits are enumerated exactly.
 
 Replicates are numbered 1..R; a replicate whose resample of an arm is empty
@@ -44,8 +43,8 @@ BLOCK_TARGET = 20_000
 CHUNK = 256
 # Cells of the lattice on which the distribution of a resampled sum is worked out.
 SUM_CELLS = 1 << 18
-# Counts drawn at once (replicates x values) by the exact-size resamples.
-DRAWN_CELLS = 10_000_000
+# Nodes among which the exact-size resamples split draws in one task.
+FAN_OUT = 64
 ARM_KEYS = [*GROUP, "arm"]
 
 
@@ -278,55 +277,36 @@ def a12_bootstrap(samples: DataFrame, replicates: int = REPLICATES, seed: int =
 
 # ---------------------------------------------------------------- exact-size allocations
 
-def _level1(kind: str, replicates: int, seed: int, keys_cols: list[str]):
-    """Per group: split each replicate's draw total across the group's blocks."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("block")
-        first = pdf.iloc[0]
-        sizes = pdf["size"].to_numpy(dtype=np.int64)
-        total = int(first["draws"])
-        if len(pdf) == 1:
-            alloc = np.full((replicates, 1), total, dtype=np.int64)
-        else:
-            rng = sampling.generator(seed, int(first["gkey"]))
-            if kind == "multinomial":
-                alloc = rng.multinomial(total, sizes / sizes.sum(), size=replicates)
-            else:
-                alloc = rng.multivariate_hypergeometric(sizes, total, size=replicates)
-        out = pd.DataFrame({"block": pdf["block"].to_numpy(dtype=np.int32),
-                            "alloc": [alloc[:, j].astype(np.int64) for j in range(len(pdf))]})
-        for name in reversed(keys_cols):
-            out.insert(0, name, first[name])
-        return out
+def _keys_schema(keys_cols: list[str]) -> str:
+    return ", ".join(f"{c} {'int' if c == 'arm' else 'string'}" for c in keys_cols)
+
+
+def _split_node(kind: str, seed: int, keys_cols: list[str]):
+    """Split each replicate's draws of one node among its parts."""
+    def run(parts: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        if parts.empty:  # a group that has draws but none of these values
+            return pd.DataFrame(columns=[*keys_cols, "node", "alloc"])
+        parts = parts.sort_values("node")
+        first = parts.iloc[0]
+        rng = sampling.generator(seed, int(first["key"]))
+        draws = np.asarray(drawn.iloc[0]["alloc"], dtype=np.int64)
+        return parts[[*keys_cols, "node"]].assign(alloc=list(sampling.split_draws(rng, parts["size"].to_numpy(np.int64), draws, kind == "multinomial")))
     return run
 
 
-def _level2(kind: str, replicates: int, seed: int, keys_cols: list[str]):
-    """Per block: split each replicate's allocation over the block's values."""
-    def run(values: pd.DataFrame, allocs: pd.DataFrame) -> pd.DataFrame:
-        if values.empty or allocs.empty:
+def _sum_block(kind: str, replicates: int, seed: int, keys_cols: list[str]):
+    """Sum of each replicate's draws from the values of one block."""
+    def run(values: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        if values.empty:
             return pd.DataFrame(columns=[*keys_cols, "replicate", "s"])
         values = values.sort_values("value")
-        counts = values["c"].to_numpy(dtype=np.int64)
-        vals = values["value"].to_numpy(dtype=float)
-        alloc = np.asarray(allocs.iloc[0]["alloc"], dtype=np.int64)
         first = values.iloc[0]
         rng = sampling.generator(seed, int(first["bkey"]))
-        s = np.zeros(replicates)
-        if len(values) == 1:
-            s = alloc * vals[0]
-        elif kind == "multinomial":
-            p = counts / counts.sum()
-            step = max(1, DRAWN_CELLS // len(vals))
-            for start in range(0, replicates, step):
-                part = rng.multinomial(alloc[start:start + step], p)
-                s[start:start + step] = part @ vals
-        else:
-            for n in np.unique(alloc):
-                idx = np.flatnonzero(alloc == n)
-                for part in np.array_split(idx, len(idx) * len(vals) // DRAWN_CELLS + 1):
-                    s[part] = rng.multivariate_hypergeometric(counts, int(n), size=len(part)) @ vals
-        out = pd.DataFrame({"replicate": np.arange(1, replicates + 1, dtype=np.int32), "s": s})
+        draws = np.asarray(drawn.iloc[0]["alloc"], dtype=np.int64)
+        sums = np.zeros(replicates)
+        for value, part in zip(values["value"], sampling.split_draws(rng, values["c"].to_numpy(np.int64), draws, kind == "multinomial"), strict=True):
+            sums += value * part
+        out = pd.DataFrame({"replicate": np.arange(1, replicates + 1, dtype=np.int32), "s": sums})
         for name in reversed(keys_cols):
             out.insert(0, name, first[name])
         return out
@@ -336,20 +316,27 @@ def _level2(kind: str, replicates: int, seed: int, keys_cols: list[str]):
 def _allocated_sums(counts: DataFrame, keys_cols: list[str], draws: DataFrame, kind: str,
                     replicates: int, seed: int, purpose: str, block_target: int) -> DataFrame:
     """Per (keys, replicate): sum of values drawn ``draws`` times (column ``draws``
-    per group) without (hypergeometric) or with (multinomial) replacement."""
-    blocked = hash_blocks(counts, keys_cols, block_target).withColumn(
-        "bkey", _key(seed, purpose + ":block", *[F.col(c) for c in keys_cols], F.col("block"))
-    )
-    sizes = blocked.groupBy(*keys_cols, "block").agg(F.sum("c").alias("size")).join(draws, keys_cols).withColumn(
-        "gkey", _key(seed, purpose, *[F.col(c) for c in keys_cols])
-    )
-    schema1 = ", ".join([f"{c} {'int' if c == 'arm' else 'string'}" for c in keys_cols]) + ", block int, alloc array<bigint>"
-    allocs = sizes.groupBy(*keys_cols).applyInPandas(_level1(kind, replicates, seed, keys_cols), schema1)
-    schema2 = ", ".join([f"{c} {'int' if c == 'arm' else 'string'}" for c in keys_cols]) + ", replicate int, s double"
-    parts = blocked.groupBy(*keys_cols, "block").cogroup(allocs.groupBy(*keys_cols, "block")).applyInPandas(
-        _level2(kind, replicates, seed, keys_cols), schema2
-    )
-    return parts.groupBy(*keys_cols, "replicate").agg(F.sum("s").alias("s"))
+    per group) without (hypergeometric) or with (multinomial) replacement.
+
+    Draws go down a tree: a group's are split among up to ``FAN_OUT`` nodes, each node's among
+    its parts, and so on down to blocks of values.  That is exact, and a task
+    handles one node, however many blocks a group has.
+    """
+    keys = [F.col(c) for c in keys_cols]
+    blocked = hash_blocks(counts, keys_cols, block_target).withColumn("bkey", _key(seed, purpose + ":block", *keys, F.col("block")))
+    levels, most = 0, counts.groupBy(*keys_cols).count().agg(F.max("count")).first()[0] or 0
+    while FAN_OUT**levels < most / block_target:
+        levels += 1
+    own = [k.alias(c) for k, c in zip(keys, keys_cols, strict=True)]  # columns that are told apart from those of ``counts``
+    allocs = draws.select(*own, F.lit(0).alias("node"), F.array_repeat(F.col("draws").cast("long"), replicates).alias("alloc"))
+    for level in range(levels - 1, -1, -1):
+        parts = blocked.groupBy(*keys_cols, F.floor(F.col("block") / FAN_OUT**level).cast("int").alias("node")).agg(F.sum("c").alias("size"))
+        parts = parts.withColumn("above", F.floor(F.col("node") / FAN_OUT).cast("int")).withColumn("key", _key(seed, f"{purpose}:{level}", *keys, F.col("above")))
+        allocs = parts.groupBy(*keys_cols, "above").cogroup(allocs.withColumnRenamed("node", "above").groupBy(*keys_cols, "above")).applyInPandas(
+            _split_node(kind, seed, keys_cols), f"{_keys_schema(keys_cols)}, node int, alloc array<bigint>")
+    sums = blocked.groupBy(*keys_cols, "block").cogroup(allocs.withColumnRenamed("node", "block").groupBy(*keys_cols, "block")).applyInPandas(
+        _sum_block(kind, replicates, seed, keys_cols), f"{_keys_schema(keys_cols)}, replicate int, s double")
+    return sums.groupBy(*keys_cols, "replicate").agg(F.sum("s").alias("s"))
 
 
 def bootstrap_delta_multinomial(samples: DataFrame, replicates: int = REPLICATES, seed: int = SEED,

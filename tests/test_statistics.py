@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ablift.functions import distributions as dist
+from ablift.functions import sampling
 from ablift.operators import hypothesis, parametric, ranks, resampling
 from conftest import samples_df
 
@@ -128,3 +129,29 @@ def test_t_test_on_bootstrap_means(spark, known):
     z = (np.mean(B) - np.mean(A)) / math.sqrt(np.var(A) / len(A) + np.var(B) / len(B))
     assert r.replicates == 2_000_000_000 and r.decision == "ACCEPT" and r.direction == "+"
     assert r.statistic == pytest.approx(z * math.sqrt(r.replicates), rel=0.001)
+
+
+def test_hypergeometric_of_large_populations():
+    """The way for large populations, tried on small ones, against the exact distribution."""
+    rng, n = np.random.default_rng(5), 200_000
+    for good, bad, draws in ((300, 700, 400), (5, 95, 50), (60, 40, 99), (7, 30, 10)):
+        got = sampling.hypergeometric(rng, np.full(n, good), np.full(n, bad), np.full(n, draws), most=1)
+        chances = [math.comb(good, k) * math.comb(bad, draws - k) / math.comb(good + bad, draws) for k in range(max(0, draws - bad), min(good, draws) + 1)]
+        seen = np.bincount(got, minlength=good + 1)[max(0, draws - bad):][:len(chances)] / n
+        assert seen.sum() == pytest.approx(1) and np.abs(seen - chances).max() < 0.006
+    huge = sampling.hypergeometric(rng, np.full(n, 3 * 10**9), np.full(n, 10**9), np.full(n, 10**9))
+    assert huge.mean() == pytest.approx(0.75e9, abs=5 * huge.std() / math.sqrt(n))
+    assert huge.std() == pytest.approx(math.sqrt(10**9 * 0.75 * 0.25 * 0.75), rel=0.01)
+
+
+@pytest.mark.parametrize("block_target", [20_000, 2])
+def test_sampled_permutations(spark, block_target, monkeypatch):
+    """Relabelling has a known mean and variance; blocks of two values make a tree of several levels."""
+    monkeypatch.setattr(resampling, "FAN_OUT", 3)
+    a, b = np.arange(40) ** 1.5 // 3, np.arange(25) * 2.0
+    null = resampling.permutation_null(samples_df(spark, {("e", "m"): (a, b), ("f", "m"): (b, b[:9])}), replicates=3000, block_target=block_target)
+    got = {r.experiment: r for r in null.groupBy("experiment").agg(F.count("*").alias("n"), F.avg("value").alias("m"), F.stddev("value").alias("s"), F.bool_or("enumerated").alias("e")).collect()}
+    for name, arms in (("e", (a, b)), ("f", (b, b[:9]))):
+        pooled, r = np.concatenate(arms), got[name]
+        sd = math.sqrt(pooled.var(ddof=1) * sum(1 / len(x) for x in arms))
+        assert r.n == 3000 and not r.e and abs(r.m) < 5 * sd / math.sqrt(3000) and r.s == pytest.approx(sd, rel=0.07)
