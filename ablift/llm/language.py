@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from ablift.llm.tokens import text_slices, tokenizer_file
 from ablift.sources.tables import read_table
 
 UNDETERMINED = "und"
-LONGEST_WORD = 40  # longer runs of letters are scored in parts, which keeps products within double precision
+LONGEST_WORD = 40  # longer runs of letters are scored in parts
+LIFT = 1e4  # factor for every letter, so that the product over a word of rare letters stays within double precision
 LONGEST_PIECE = 12
 LETTERS = regex.compile(rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{LONGEST_WORD - 1}}}")
 REMEMBERED_WORDS = 200_000
@@ -34,7 +36,7 @@ def letter_pieces(vocabulary: str) -> dict[str, int]:
     """Number the vocabulary's pieces of lower-case letters; ``▁`` marks a word's start."""
     model = SentencePieceProcessor(model_file=vocabulary)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    kept = [p for p in dict.fromkeys(pieces) if len(p) <= LONGEST_PIECE and p == p.lower() and (p == "▁" or p.removeprefix("▁").isalpha())]
+    kept = [p for p in dict.fromkeys(pieces) if len(p) <= LONGEST_PIECE and p == p.lower() and (p == "▁" or regex.fullmatch(r"[\p{L}\p{M}]+", p.removeprefix("▁")))]
     return {p: i for i, p in enumerate(kept)}
 
 
@@ -46,6 +48,11 @@ class LanguageModel:
     pieces: dict[str, int]
     chances: np.ndarray
 
+    @cached_property
+    def lifted(self) -> np.ndarray:
+        """``chances``, times ``LIFT`` for each letter of the piece."""
+        return self.chances * LIFT ** np.array([*map(len, self.pieces), 1, 0])[:, None]
+
     def arcs(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
         """For words of one length: the pieces between each two positions, by end and start."""
         find, none, length = self.pieces.get, len(self.pieces) + 1, len(words[0])
@@ -55,18 +62,19 @@ class LanguageModel:
                 yield start, end, np.fromiter((find(w[start:end], other) for w in words), np.int32, len(words))
 
     def forward(self, words: list[str], arcs: list | None = None) -> np.ndarray:
-        """Probability of every beginning of the words (of one length), by position, word and language."""
+        """Probability, lifted, of every beginning of the words (of one length), by position, word and language."""
         reached = np.zeros((len(words[0]) + 1, len(words), len(self.languages)))
         reached[0] = 1
         for start, end, piece in arcs or self.arcs(words):
-            reached[end] += reached[start] * self.chances[piece]
+            reached[end] += reached[start] * self.lifted[piece]
         return reached
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
         scores = np.zeros((len(words), len(self.languages)))
         for rows in by_length(words):
-            scores[rows] = np.log(self.forward(["▁" + words[r] for r in rows])[-1])
+            marked = ["▁" + words[r] for r in rows]
+            scores[rows] = np.log(self.forward(marked)[-1]) - len(marked[0]) * np.log(LIFT)
         return scores
 
     def expected_pieces(self, words: list[str], counts: np.ndarray) -> np.ndarray:
@@ -78,7 +86,7 @@ class LanguageModel:
             reached, rest = self.forward(marked, arcs), np.zeros((len(marked[0]) + 1, len(rows), len(self.languages)))
             rest[-1] = counts[rows] / reached[-1]
             for start, end, piece in reversed(arcs):
-                onward = self.chances[piece] * rest[end]
+                onward = self.lifted[piece] * rest[end]
                 rest[start] += onward
                 for language in range(len(self.languages)):
                     used[:, language] += np.bincount(piece, (reached[start] * onward)[:, language], len(used))

@@ -29,6 +29,7 @@ BANDS, ROWS = 20, 7
 REGISTERS = BANDS * ROWS
 CENTRES = 6
 HASH_BITS = 42
+SQUARE = 4096
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -151,14 +152,31 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, thr
     until = Window.partitionBy("doc_id").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("left", F.col("size") - F.sum("weight").over(until) + F.col("weight"))  # weight from this shingle on
     early = stored(ranked.where((F.col("texts") > 1) & (F.col("left") >= F.col("size") * threshold - 1e-6)), "early-shingles")
+    # The smaller of two similar texts shares a shingle even earlier, since more than half of both must be common.
+    first = early.withColumn("leads", F.col("left") >= F.col("size") * (2 * threshold / (1 + threshold)) - 1e-6)
     # Of two texts in different classes, one at least is outside the shingle's largest class.
-    largest = early.groupBy("shingle", "class_id").count().groupBy("shingle").agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    x, y = early.join(largest, "shingle").where("class_id != largest").alias("x"), early.alias("y")
-    enough = F.least("x.left", "y.left") >= F.expr("x.size + y.size") * (threshold / (1 + threshold)) - 1e-6
-    return (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class_id") != F.col("y.class_id")) & enough)
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    )
+    classes = first.groupBy("shingle", "class_id").agg(F.count("*").alias("texts"), F.count_if("leads").alias("leading"))
+    shingles = classes.groupBy("shingle").agg(F.max_by("class_id", F.struct("texts", "class_id")).alias("largest"), F.count("*").alias("classes"),
+                                              F.sum("texts").alias("all_texts"), F.sum("leading").alias("all_leading")).where("classes > 1 AND all_leading > 0")
+    # A shingle of many texts is compared in squares of ``SQUARE`` by ``SQUARE``, each in a task of its own.
+    rows, columns = (F.ceil(F.col(c) / SQUARE).cast("int") for c in ("all_texts", "all_leading"))
+    known = first.drop("texts").join(shingles.select("shingle", "largest", rows.alias("rows"), columns.alias("columns")), "shingle")
+    place = F.xxhash64("doc_id")
+
+    def side(texts: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = texts.withColumn(own[:-1], F.pmod(place, F.col(own)).cast("int"))
+        return dealt.withColumn(other[:-1], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    larger, smaller = side(known, "rows", "columns"), side(known.where("leads"), "columns", "rows")
+    pairs = None
+    for x, y in ((larger.where("class_id != largest"), smaller), (larger, smaller.where("class_id != largest"))):
+        x, y = x.alias("x"), y.alias("y")
+        enough = F.least("x.left", "y.left") >= F.expr("x.size + y.size") * (threshold / (1 + threshold)) - 1e-6
+        same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("shingle", "row", "column")]
+        met = x.join(y, same[0] & same[1] & same[2] & (F.col("x.class_id") != F.col("y.class_id")) & (F.col("x.size") >= F.col("y.size")) & enough)
+        met = met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        pairs = met if pairs is None else pairs.union(met)
+    return pairs.distinct()
 
 
 def shingle_sets(docs: DataFrame, words: int, counted: bool = False) -> DataFrame:

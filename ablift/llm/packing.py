@@ -21,7 +21,7 @@ from ablift.llm.storage import stored
 from ablift.llm.tokens import encoder, text_slices, tokenizer_file
 from ablift.sources.tables import read_table
 
-SALTS = 256
+RANKED_TOKENS = 1 << 22  # sorted at once to rank the pieces of one length
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -106,7 +106,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: i
         pa.table(list(plan.T), names=["_length", "_from", "_to", "_sequence", "_offset"]))
 
     # A common length is ranked in parts, each counting on from those before it.
-    salted = pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)))
+    shares = spark.createDataFrame([(n, 1 + n * count // RANKED_TOKENS) for n, count in counts.items()], "_of long, _parts long")
+    salted = pieces.join(F.broadcast(shares), F.col("length") == F.col("_of")).withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece"), "_parts"))
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     parts = salted.groupBy("length", "_salt").count().select(
         "length", "_salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))

@@ -237,8 +237,10 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     A range covers strings of ``length`` bytes that also start earlier: in a document with
     a smaller id, or further up in the same one.  Nothing matches across documents.
     Null texts are empty.  Rows without an id are left out; rows that share one are
-    documents of their own, so of a row given twice one keeps its text.
+    documents of their own, so of a row given twice one keeps its text.  Columns
+    named ``ranges`` or ``_twin`` are replaced.
     """
+    docs = docs.drop("ranges", "_twin")
     columns, whole = docs.columns, tell_apart(docs.where("doc_id IS NOT NULL"))
     docs = whole.select(*ROW, "text")
     same_key = Window.partitionBy("key", "done").orderBy("content", *ROW, "start")
@@ -253,9 +255,9 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     apart = filed.where("NOT again")
     crowded = stored(apart.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > BLOCK_BYTES).select("key"), "crowded-keys")
     ranges = filed.where("again").select(*ROW, "start", "size")
-    ranges = ranges.union(compare_stretches(apart.join(F.broadcast(crowded), "key", "left_anti"), docs, length))
-    if not crowded.isEmpty():  # at most one key for every block of bytes, so they can be broadcast
-        ranges = ranges.union(compare_strings(apart.join(F.broadcast(crowded), "key", "left_semi"), docs, length))
+    ranges = ranges.union(compare_stretches(apart.join(crowded, "key", "left_anti"), docs, length))
+    if not crowded.isEmpty():
+        ranges = ranges.union(compare_strings(apart.join(crowded, "key", "left_semi"), docs, length))
     listed = ranges.groupBy(*ROW).agg(F.collect_list(F.struct("start", "size")).alias("ranges"))
     return whole.join(listed, ROW, "left").select(*columns, "ranges")
 
@@ -274,15 +276,17 @@ def without_ranges(text: str | None, ranges: list[dict] | None) -> tuple[bytes,
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``docs`` with texts without repeated passages; characters that lose a byte go as a whole."""
-    columns = docs.columns
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")  # whatever they are called
+    packed = docs.select("doc_id", "text", others)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True)
             left = pa.array([without_ranges(*r)[0].decode(errors="ignore") for r in rows], pa.string())
-            yield batch.set_column(columns.index("text"), "text", left).select(columns)
+            yield pa.RecordBatch.from_arrays([left, batch.column("others")], names=["text", "others"])
 
-    return repeated_ranges(docs, length).mapInArrow(clean, docs.schema)
+    cleaned = repeated_ranges(packed, length).mapInArrow(clean, packed.select("text", "others").schema)
+    return cleaned.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

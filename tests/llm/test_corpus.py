@@ -174,8 +174,10 @@ def test_near_copies_that_repeat_different_lines(spark):
     assert all(r.kept for r in near_copies.group_near_copies(docs, counted=True).collect())
 
 
-def test_near_copies_that_no_typical_text_links(spark):
+@pytest.mark.parametrize("square", [near_copies.SQUARE, 3])
+def test_near_copies_that_no_typical_text_links(spark, monkeypatch, square):
     """One large group of a template's made-up fillings: every similar pair is found without comparing all."""
+    monkeypatch.setattr(near_copies, "SQUARE", square)
     chance = random.Random(7)
     template = [f"t{i}" for i in range(60)]
     texts = []
@@ -193,6 +195,28 @@ def test_near_copies_that_no_typical_text_links(spark):
     assert near_copies.remaining_pairs(members, joined, held, .8).count() == 0
 
 
+def test_texts_with_much_in_common_do_not_meet(spark):
+    """Made-up pages of one template, just too different: no pair needs a comparison."""
+    docs = spark.createDataFrame([(i, " ".join([f"t{k}" for k in range(300)] + [f"u{i}x{k}" for k in range(70)])) for i in range(60)], "doc_id long, text string")
+    members = docs.select("doc_id", F.lit(0).alias("band"), F.lit(0).alias("key"), F.lit(60).alias("count"))
+    apart = spark.createDataFrame([], "id long, component long")
+    assert near_copies.remaining_pairs(members, apart, near_copies.shingle_sets(docs, 5), .8).count() == 0
+
+
+def test_language_of_unknown_letters():
+    """Forty letters that no piece covers, after training on very much text."""
+    model = language.LanguageModel(["a", "b"], {"▁": 0, "x": 1}, np.array([[.5, .5], [.5, .5], [1e-11, 3e-11], [0, 0]]))
+    scores = model.word_scores(["ж" * 40, "x" * 40])
+    assert scores[0] == pytest.approx([np.log(.5) + 40 * np.log(1e-11), np.log(.5) + 40 * np.log(3e-11)])
+    assert scores[1] == pytest.approx([41 * np.log(.5)] * 2)
+
+
+def test_repeats_keep_columns_of_any_name(spark):
+    rows = [(i, "a" * 150 + str(i), f"r{i}", i) for i in range(3)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, ranges string, _twin long")).orderBy("doc_id").collect()
+    assert [(r.ranges, r._twin) for r in got] == [(f"r{i}", i) for i in range(3)] and got[1].text == "1"
+
+
 def test_vector_links(spark):
     chance = np.random.default_rng(2)
     base = chance.normal(size=(12, 16))
