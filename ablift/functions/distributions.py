@@ -194,6 +194,27 @@ def required_n1(effect, ratio, alpha, power, iterations: int = 100) -> np.ndarra
     return out
 
 
+def detectable_effect(n1, ratio, alpha, power, iterations: int = 60) -> np.ndarray:
+    """Effect size above 0 at which ``t_test_power`` reaches ``power`` with n1 control users."""
+    n1, ratio, alpha, power = np.broadcast_arrays(*(np.asarray(v, float) for v in (n1, ratio, alpha, power)))
+    out = np.full(n1.shape, np.nan)
+    ok = np.isfinite(n1) & (ratio > 0) & (n1 * (1 + ratio) > 2) & (alpha > 0) & (alpha < power) & (power < 1)
+    if not ok.any():
+        return out
+    n, r, a, pw = n1[ok], ratio[ok], alpha[ok], power[ok]
+    lo, hi = np.zeros(n.shape), 3 * np.sqrt((1 + 1 / r) / n)
+    while (short := t_test_power(n, r, hi, a) < pw).any():
+        lo, hi = np.where(short, hi, lo), np.where(short, 1.5 * hi, hi)
+    for _ in range(iterations):
+        mid = (lo + hi) / 2
+        short = t_test_power(n, r, mid, a) < pw
+        lo, hi = np.where(short, mid, lo), np.where(short, hi, mid)
+        if np.all(hi - lo <= 1e-12 * hi):
+            break
+    out[ok] = hi
+    return out
+
+
 def erfc(x) -> np.ndarray:
     x = np.asarray(x, float)
     out = np.full(x.shape, np.nan)
@@ -222,6 +243,11 @@ def required_n1_udf(effect: pd.Series, ratio: pd.Series, alpha: pd.Series, power
     return _series(required_n1(*arrays))
 
 
+@F.pandas_udf(DoubleType())
+def detectable_effect_udf(n1: pd.Series, ratio: pd.Series, alpha: pd.Series, power: pd.Series) -> pd.Series:
+    return _series(detectable_effect(*[s.to_numpy(float, na_value=np.nan) for s in (n1, ratio, alpha, power)]))
+
+
 @F.pandas_udf(DoubleType())
 def erfc_udf(x: pd.Series) -> pd.Series:
     return _series(erfc(x.to_numpy(float, na_value=np.nan)))

@@ -108,6 +108,8 @@ def split_draws(rng: np.random.Generator, sizes: np.ndarray, draws: np.ndarray,
             part = left
         elif replace:
             part = rng.binomial(left, size / (size + rest))
+        elif size == 1:  # most values belong to one user
+            part = (rng.random(left.shape) * (1 + rest) < left).astype(np.int64)
         else:
             part = hypergeometric(rng, np.full(left.shape, size), np.full(left.shape, rest), left)
         left = left - part

@@ -313,10 +313,12 @@ def _sum_block(kind: str, replicates: int, seed: int, keys_cols: list[str]):
     return run
 
 
-def _allocated_sums(counts: DataFrame, keys_cols: list[str], draws: DataFrame, kind: str,
-                    replicates: int, seed: int, purpose: str, block_target: int) -> DataFrame:
-    """Per (keys, replicate): sum of values drawn ``draws`` times (column ``draws``
-    per group) without (hypergeometric) or with (multinomial) replacement.
+def allocated_blocks(counts: DataFrame, keys_cols: list[str], draws: DataFrame, kind: str,
+                     replicates: int, seed: int, purpose: str, block_target: int) -> tuple[DataFrame, DataFrame]:
+    """Blocks of values, and each replicate's number of draws from every block.
+
+    ``draws`` holds the whole number per group in its column ``draws``; they are made
+    without (hypergeometric) or with (multinomial) replacement.
 
     Draws go down a tree: a group's are split among up to ``FAN_OUT`` nodes, each node's among
     its parts, and so on down to blocks of values.  That is exact, and a task
@@ -334,7 +336,14 @@ def _allocated_sums(counts: DataFrame, keys_cols: list[str], draws: DataFrame, k
         parts = parts.withColumn("above", F.floor(F.col("node") / FAN_OUT).cast("int")).withColumn("key", _key(seed, f"{purpose}:{level}", *keys, F.col("above")))
         allocs = parts.groupBy(*keys_cols, "above").cogroup(allocs.withColumnRenamed("node", "above").groupBy(*keys_cols, "above")).applyInPandas(
             _split_node(kind, seed, keys_cols), f"{_keys_schema(keys_cols)}, node int, alloc array<bigint>")
-    sums = blocked.groupBy(*keys_cols, "block").cogroup(allocs.withColumnRenamed("node", "block").groupBy(*keys_cols, "block")).applyInPandas(
+    return blocked, allocs.withColumnRenamed("node", "block")
+
+
+def _allocated_sums(counts: DataFrame, keys_cols: list[str], draws: DataFrame, kind: str,
+                    replicates: int, seed: int, purpose: str, block_target: int) -> DataFrame:
+    """Per (keys, replicate): sum of the values drawn, see :func:`allocated_blocks`."""
+    blocked, allocs = allocated_blocks(counts, keys_cols, draws, kind, replicates, seed, purpose, block_target)
+    sums = blocked.groupBy(*keys_cols, "block").cogroup(allocs.groupBy(*keys_cols, "block")).applyInPandas(
         _sum_block(kind, replicates, seed, keys_cols), f"{_keys_schema(keys_cols)}, replicate int, s double")
     return sums.groupBy(*keys_cols, "replicate").agg(F.sum("s").alias("s"))
 

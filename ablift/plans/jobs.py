@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from ablift.functions.files import is_redelivery
 from ablift.operators import (
-    assignment, breakdowns, cleaning, decisions, differences, hypothesis, merge, metrics, parametric, quality,
-    ranks, resampling, summaries, timeline,
+    assignment, breakdowns, cleaning, decisions, differences, familywise, forecast, hypothesis, influence, late_start, merge,
+    metrics, parametric, quality, ranks, reconciliation, resampling, summaries, timeline,
 )
 from ablift.operators.metrics import GROUP
 from ablift.plans.analysis import POOLED_REGISTRY, Analysis, analyze, distribution_markers, run_tests
 from ablift.plans.load import Load
+from ablift.session import checkpoint_root
 from ablift.sources import tables
 
 ARM_GROUP = [*GROUP, "arm"]
@@ -212,6 +213,32 @@ def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.retention_curve(load.latest, load.assignments)
 
 
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment line under the step that dropped it or the arm that counts it."""
+    load = Load(spark, folder)
+    checkpoint_root(spark)
+    load.payments_dedup = load.payments_dedup.checkpoint()  # read here and by the debounce
+    return reconciliation.revenue_reconciliation(
+        load.payments, load.payments_dedup, load.payments_clean, load.latest, load.assignments, load.experiments)
+
+
+def late_start_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Experiments on all users they ever assigned, adjusted for activity before that."""
+    checkpoint_root(spark)
+    return late_start.late_start_effects(late_start.since_start(Load(spark, folder).user_days).checkpoint())
+
+
+def decisive_users(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.decisive_users(_analysis(spark, folder).samples)
+
+
+def days_to_decision(spark: SparkSession, folder: str) -> DataFrame:
+    """How long until each experiment has enough users, from last week's growth."""
+    load = Load(spark, folder)
+    a = Analysis(load.user_metrics, load.min_effects())
+    return forecast.days_to_decision(a.samples, a.sizes, forecast.recent_users(load.latest, load.assignments))
+
+
 # ------------------------------------------------------------------ ranks
 
 def mann_whitney_u(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,6 +291,11 @@ def permutation_p_abs(spark: SparkSession, folder: str) -> DataFrame:
     return pv.select(*GROUP, "delta", F.col("n_null").cast("bigint"), F.col("p_abs").alias("p_value"))
 
 
+def familywise_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Permutation p-values of an experiment's metrics, corrected for there being several."""
+    return familywise.familywise_test(_analysis(spark, folder).samples)
+
+
 def bootstrap_test(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
     return hypothesis.bootstrap_test(a.samples, a.boot_delta)
