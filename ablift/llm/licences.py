@@ -3,7 +3,8 @@
 A softmax regression over single words and word pairs of known notices learns
 to tell the licence families from each other and from ordinary passages of
 the corpus.  A prediction counts only if the passage also shares enough
-word pairs with a template of its family.  Passages are cut from paragraphs, as
+word pairs with a template of its family, and the words that set a short notice
+apart from those of other licences.  Passages are cut from paragraphs, as
 notices are often wrapped, and from single lines, where short ones stand.
 """
 
@@ -26,20 +27,31 @@ from ablift.sources.tables import read_table
 # Short notices by family; the passages of the full texts in licence_texts are templates too.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-               "Licensed under the Apache License, Version 2.0."],
+               "Licensed under the Apache License, Version 2.0.", "Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-            "Distributed under the BSD 3-Clause License."],
+            "Distributed under the BSD 3-Clause License.", "BSD License", "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause"],
     "cc": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
            "Available under the Creative Commons Attribution-ShareAlike License.",
-           "Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0."],
+           "Licensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
+           "SPDX-License-Identifier: CC-BY-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-            "This work is licensed under the GNU General Public License, version 3."],
+            "This work is licensed under the GNU General Public License, version 3.", "GNU General Public License",
+            "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
     "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
-            "Released under the MIT License."],
+            "Released under the MIT License.", "MIT License", "SPDX-License-Identifier: MIT"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-            "Distributed under the Mozilla Public License 2.0."],
+            "Distributed under the Mozilla Public License 2.0.", "Mozilla Public License", "SPDX-License-Identifier: MPL-2.0"],
     "reserved": ["All rights reserved."],
 }
+# Notices of licences that belong to no family above.
+OTHER_LICENCES = [
+    "Distributed under the Eclipse Public License 2.0.", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Licensed under the European Union Public Licence, version 1.2.", "Licensed under the EUPL; you may not use this work except in compliance with the Licence.",
+    "Licensed under the Common Development and Distribution License.", "Distributed under the Boost Software License, Version 1.0.",
+    "Released under the ISC License.", "Released under the zlib License.", "Licensed under the Artistic License 2.0.", "Licensed under the Microsoft Public License.",
+    "Licensed under the Academic Free License version 3.0.", "This font software is licensed under the SIL Open Font License, Version 1.1.",
+    "SPDX-License-Identifier: EPL-2.0", "SPDX-License-Identifier: ISC", "SPDX-License-Identifier: BSL-1.0",
+]
 FAMILIES = sorted(TEMPLATES)
 UNKNOWN = len(FAMILIES)
 WINDOW, STRIDE = 40, 20  # words of a passage; longer lines and paragraphs are read in overlapping passages
@@ -85,8 +97,12 @@ def full_texts() -> list[tuple[int, list[str]]]:
 
 
 def known_phrases() -> tuple[dict[str, int], np.ndarray, list[tuple[int, list[int]]]]:
-    """Numbers of all template words and word pairs, and the templates in these numbers, short notices first."""
-    texts = [(c, [plain(w) for w in t.split()]) for c, family in enumerate(FAMILIES) for t in TEMPLATES[family]] + full_texts()
+    """Numbers of all template words and word pairs, and the templates in these numbers.
+
+    Short notices come first, then those of other licences (class ``UNKNOWN``), then full texts.
+    """
+    notices = [(c, t) for c, family in enumerate(FAMILIES) for t in TEMPLATES[family]] + [(UNKNOWN, t) for t in OTHER_LICENCES]
+    texts = [(c, [plain(w) for w in t.split()]) for c, t in notices] + full_texts()
     words = {w: i for i, w in enumerate(sorted({w for _, t in texts for w in t}))}
     coded = [(c, [words[w] for w in t]) for c, t in texts]
     pairs = np.full((len(words) + 1,) * 2, -2, np.int32)
@@ -96,19 +112,21 @@ def known_phrases() -> tuple[dict[str, int], np.ndarray, list[tuple[int, list[in
 
 
 def train_licences(docs: DataFrame, ordinary: int = 3000, copies: int = 60, false_alarms: float = 0.001, seed: int = 5) -> LicenceModel:
-    """Learn from damaged copies of the templates and about ``ordinary`` lines of the corpus.
+    """Learn from damaged copies of the templates and at most ``ordinary`` lines of the corpus.
 
-    The lines come from documents picked by a hash of the id, a bounded sample,
-    and don't speak of licences.  Half of them are kept back: the threshold for
+    The lines come from about a third as many documents, picked by a hash of the id: a
+    bounded sample.  They don't speak of licences, and only their first words are read.  Half of them are kept back: the threshold for
     naming a family lets at most ``false_alarms`` of those through.  Half of the copies
     of short notices stand amid words of such lines, as in a paragraph.
     """
     words, pairs, templates = known_phrases()
-    notices = sum(map(len, TEMPLATES.values()))
+    notices = sum(map(len, TEMPLATES.values())) + len(OTHER_LICENCES)
     chance, size = np.random.default_rng(seed), int(pairs.max()) + 3
+    share = min(1.0, ordinary / 3 / max(1, docs.count()))
     lines = (
-        docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(ordinary // 3)
-        .select(F.explode(F.slice(F.split("text", "\n"), 1, 10)).alias("line")).where(~F.col("line").rlike(CUE)).limit(ordinary)
+        docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+        .select(F.explode(F.slice(F.split("text", "\n"), 1, 10)).alias("line")).where(~F.col("line").rlike(CUE))
+        .select(F.array_join(F.slice(F.split("line", " "), 1, 2 * WINDOW), " ").alias("line")).orderBy(F.xxhash64("line"), "line").limit(ordinary)
     )
     others = [[words.get(p, len(words)) for w in r["line"].split() if (p := plain(w))][:WINDOW] for r in lines.collect()]
     examples = [(UNKNOWN, t) for t in others]
@@ -137,11 +155,11 @@ def train_licences(docs: DataFrame, ordinary: int = 3000, copies: int = 60, fals
     # Descent never leaves the span of the examples, so it runs on their shares, with the products known.
     inputs = counted(np.flatnonzero(learn))
     products, parts = inputs @ inputs.T, np.zeros((len(inputs), UNKNOWN + 1), np.float32)
-    for _ in range(400):
+    for _ in range(1500):
         shares = softmax(products @ parts)
         parts -= (0.5 * ((shares - wanted[learn]) / len(inputs) + 1e-4 * parts)).astype(np.float32)
     model.weights = (inputs.T @ parts).astype(float)
-    kept_back = np.flatnonzero(~learn & (wanted[:, UNKNOWN] == 1))
+    kept_back = np.flatnonzero(~learn[:len(others)])
     if len(kept_back):
         model.threshold = max(0.5, float(np.quantile(softmax(counted(kept_back) @ model.weights)[:, :UNKNOWN].max(axis=1), 1 - false_alarms)))
     return model
@@ -157,7 +175,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, overlap: float = 0.5) ->
 
     Each entry of ``licences`` has the ``family``, the ``probability`` and ``overlap`` of its
     clearest passage, and that ``passage``.  ``overlap`` is the share of a template's word
-    pairs that the passage has.  Documents without notices, null and empty texts
+pairs that the passage has. without notices, null and empty texts
     have an empty list.
     """
     _, _, templates = known_phrases()
@@ -166,6 +184,14 @@ def find_licences(docs: DataFrame, model: LicenceModel, overlap: float = 0.5) ->
         for column, text in enumerate(t for c, t in templates if c == family):
             table[[model.pairs[p] for p in zip(text, text[1:], strict=False)], column] = 1
     sizes = [table.sum(axis=0) for table in holds]
+    # Words of each short notice that no notice of another licence has; half of them must be there.
+    short = templates[:sum(map(len, TEMPLATES.values())) + len(OTHER_LICENCES)]
+    elsewhere = [{w for c, t in short if c != family for w in t} for family in range(UNKNOWN)]
+    marks = [np.zeros_like(table) for table in holds]
+    for family, table in enumerate(marks):
+        for column, text in enumerate(t for c, t in short if c == family):
+            table[sorted(set(text) - elsewhere[family]), column] = 1
+    needed = [table.sum(axis=0) / 2 for table in marks]
     shares = model.weights.copy()
     shares[-2] = 0  # the row of words and pairs that no template has
     kind = pa.list_(pa.struct([("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64()), ("passage", pa.string())]))
@@ -193,7 +219,8 @@ def find_licences(docs: DataFrame, model: LicenceModel, overlap: float = 0.5) ->
             found: list[dict[str, dict]] = [{} for _ in range(batch.num_rows)]
             for i in np.flatnonzero((guess != UNKNOWN) & (odds.max(axis=1) >= model.threshold)):
                 a, b, best = begin[i], end[i], int(guess[i])
-                common = float((holds[best][np.unique(double[a + 1:b])].sum(axis=0) / sizes[best]).max())
+                named = marks[best][np.unique(single[a:b])].sum(axis=0) >= needed[best]
+                common = float((holds[best][np.unique(double[a + 1:b])].sum(axis=0) / sizes[best] * named).max())
                 entry = found[np.searchsorted(offsets, held[a], side="right") - 1]
                 if common >= overlap and common > entry.get(FAMILIES[best], {"overlap": 0})["overlap"]:
                     entry[FAMILIES[best]] = {"family": FAMILIES[best], "probability": float(odds[i, best]), "overlap": common, "passage": " ".join(w for c in codes[held[a]:held[b - 1] + 1] if (w := distinct[c].strip()))}

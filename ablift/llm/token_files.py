@@ -115,12 +115,15 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
 
 def write_flat_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
-    """Write ids as flat 16-bit files, one per task, and list them: ``path``, ``part`` (their order) and ``bytes``."""
+    """Write ids as flat 16-bit files, one per task, and list them.
+
+    Columns ``path``, ``first_id`` (of the first document), ``number`` (among the files of its task) and ``bytes``.
+    """
     make_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(text_slices(batches)):
-            ids, _ = encoder(tokenizer).encode(batch.column("text"), end_id)
+            ids, _ = encoder(tokenizer, marks=False).encode(batch.column("text"), end_id)
             path = f"{folder}/{uuid.uuid4().hex}.u16"
             write_bytes(path, ids.astype("<u2").tobytes())
             first = batch.column("doc_id")[0].as_py()

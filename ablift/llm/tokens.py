@@ -54,21 +54,25 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encode texts as the tokenizer file does, without special tokens.
+    """Encode texts as the tokenizer file does, without adding special tokens.
+
+    With ``marks``, a special token spelled out in a text gets its own id, as is the
+    library's default; without, it is text like any other, so that no text can hold an end id.
 
     The two kinds of byte-level BPE known here never merge across the spaces
     between words, so each distinct word of a batch is merged once by the
     tokenizer's model.  Other files go through the whole tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, marks: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not marks
         self.alphabet = byte_alphabet()
         self.known: dict[str, bytes] = {}
         self.merge = self.tokenizer.model.tokenize
         with open(path, encoding="utf-8") as source:
             described = json.load(source)
+        self.marks = "|".join(regex.escape(t["content"]) for t in described["added_tokens"]) if marks else ""
         before, normal = described["pre_tokenizer"] or {}, described["normalizer"]
         steps = before.get("pretokenizers", [])
         self.split = None
@@ -108,11 +112,11 @@ class TextEncoder:
             pieces, codes, ends = self._whole(texts.to_pylist()), np.arange(len(texts)), np.arange(1, len(texts) + 1)
         else:
             apart = np.zeros(len(texts), bool)
-            if self.spaced:
-                apart = pc.match_substring_regex(texts, LONG_GAP).to_numpy(zero_copy_only=False)
-                cut = pc.if_else(pa.array(apart), "", texts)
-            else:
-                cut = pc.replace_substring(texts, "\n", " ")
+            for pattern in ([LONG_GAP] if self.spaced else []) + ([self.marks] if self.marks else []):
+                apart |= pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+            cut = pc.if_else(pa.array(apart), "", texts)
+            if not self.spaced:
+                cut = pc.replace_substring(cut, "\n", " ")
             words = pc.split_pattern(cut, " ")
             ends = words.offsets.to_numpy().astype(np.int64)
             firsts, ends = ends[:-1] - ends[0], ends[1:] - ends[0]
@@ -124,10 +128,10 @@ class TextEncoder:
                 opening, where = np.unique(codes[firsts], return_inverse=True)
                 codes[firsts] = len(pieces) + where
                 pieces += [self._piece(distinct[c]) for c in opening]
-                codes[firsts[apart]] = len(pieces) + np.arange(apart.sum())
-                pieces += self._whole(texts.filter(pa.array(apart)).to_pylist())
             else:
                 pieces = [self._piece(w) for w in distinct]
+            codes[firsts[apart]] = len(pieces) + np.arange(apart.sum())
+            pieces += self._whole(texts.filter(pa.array(apart)).to_pylist())
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         pool = np.frombuffer(b"".join(pieces), "<u4")
         lengths = sizes[codes]
@@ -138,6 +142,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, marks: bool = True) -> TextEncoder:
     """One encoder per worker process; its known words serve later tasks."""
-    return TextEncoder(path)
+    return TextEncoder(path, marks)

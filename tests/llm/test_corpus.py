@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ablift.llm import coder, digests, language, licences, mixing, near_copies, packing, repeats, token_files, vector_links
 from ablift.llm.storage import new_folder
-from ablift.llm.tokens import tokenizer_file
+from ablift.llm.tokens import TextEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _id long, size string"
 
@@ -47,7 +48,6 @@ def empty(spark):
 
 def encoded(name, rows, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return {r[0]: np.array(tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [end_id], "<u4") for r in rows}
 
 
@@ -76,6 +76,30 @@ def test_licences(spark, docs, empty):
     assert licences.find_licences(empty, licences.train_licences(empty)).count() == 0
 
 
+def test_short_notices_and_other_licences(spark, docs):
+    notices = {
+        "Licensed under the MIT license.": ["mit"], "MIT License": ["mit"], "SPDX-License-Identifier: MIT": ["mit"],
+        "# SPDX-License-Identifier: Apache-2.0": ["apache"], "Mozilla Public License": ["mpl"], "GNU General Public License": ["gpl"],
+        "Distributed under the Eclipse Public License 2.0.": [], "European Union Public Licence": [],
+        "Licensed under the European Union Public Licence, version 1.2.": [], "Licensed under the Open Software License version 3.0.": [],
+        "Released under the Nethack General Licence of the public.": [], "Get your driving license from the public office.": [],
+    }
+    texts = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: [x.family for x in r.licences] for r in licences.find_licences(texts, licences.train_licences(docs)).collect()}
+    assert {text: got[i] for i, text in enumerate(notices)} == notices
+
+
+def test_special_tokens_in_texts():
+    texts = ["a <|endoftext|> b", "<|startoftext|>", "plain text", "  two<|endoftext|>", None, "<|ENDOFTEXT|>"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        for marks in (True, False):
+            library = Tokenizer.from_file(tokenizer_file(name))
+            library.encode_special_tokens = not marks
+            ids, starts = TextEncoder(tokenizer_file(name), marks).encode(pa.array(texts), 7)
+            for text, a, b in zip(texts, starts, starts[1:], strict=False):
+                assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids + [7]
+
+
 def test_wrapped_licence_notices(spark, docs):
     """Standard notices as they stand in source files: wrapped, and behind comment marks."""
     mit = """Copyright (c) 2020 Somebody
