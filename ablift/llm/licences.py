@@ -155,9 +155,11 @@ def train_licences(docs: DataFrame, ordinary: int = 3000, copies: int = 60, fals
     # Descent never leaves the span of the examples, so it runs on their shares, with the products known.
     inputs = counted(np.flatnonzero(learn))
     products, parts = inputs @ inputs.T, np.zeros((len(inputs), UNKNOWN + 1), np.float32)
-    for _ in range(1500):
+    pace = np.zeros_like(parts)
+    for _ in range(200):
         shares = softmax(products @ parts)
-        parts -= (0.5 * ((shares - wanted[learn]) / len(inputs) + 1e-4 * parts)).astype(np.float32)
+        pace = 0.9 * pace - (0.5 * ((shares - wanted[learn]) / len(inputs) + 1e-4 * parts)).astype(np.float32)
+        parts += pace
     model.weights = (inputs.T @ parts).astype(float)
     kept_back = np.flatnonzero(~learn[:len(others)])
     if len(kept_back):
