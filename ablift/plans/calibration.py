@@ -7,8 +7,8 @@ sample-size rule); a calibrated test is significant in about ``alpha`` of
 the splits.
 
 A split only decides how many of each distinct value go to arm B, a
-multivariate hypergeometric draw.  Draws are made in two levels over
-value-range blocks (first across blocks, then within each block), so the
+multivariate hypergeometric draw.  Draws go down a tree of value-range blocks
+and then over the values of each block, one after the other, so the
 work is distinct values x splits and no group is handled whole by one task.
 """
 
@@ -34,23 +34,24 @@ def _split_block(splits: int, seed: int):
         if values.empty or allocs.empty:
             return pd.DataFrame(columns=cols)
         values = values.sort_values("value")
-        c = values["c"].to_numpy(dtype=np.int64)
-        v = values["value"].to_numpy(dtype=float)
-        alloc = np.asarray(allocs.iloc[0]["alloc"], dtype=np.int64)
         first = values.iloc[0]
         rng = sampling.generator(seed, int(first["bkey"]))
-        b = np.zeros((splits, len(c)), dtype=np.int64)
-        for n in np.unique(alloc):
-            idx = np.flatnonzero(alloc == n)
-            b[idx] = rng.multivariate_hypergeometric(c, int(n), size=len(idx))
-        a = c[None, :] - b
-        below = np.cumsum(a, axis=1) - a
+        draws = np.asarray(allocs.iloc[0]["alloc"], dtype=np.int64)
+        counts = values["c"].to_numpy(dtype=np.int64)
+        na, sa, sa2, nb, sb, sb2, u = np.zeros((7, splits))
+        for v, c, b in zip(values["value"].to_numpy(dtype=float), counts, sampling.split_draws(rng, counts, draws, replace=False), strict=True):
+            a = c - b
+            u += b * (na + a / 2.0)
+            na += a
+            sa += a * v
+            sa2 += a * (v * v)
+            nb += b
+            sb += b * v
+            sb2 += b * (v * v)
         return pd.DataFrame({
             "experiment": first["experiment"], "metric": first["metric"], "block": int(first["block"]),
             "split": np.arange(1, splits + 1, dtype=np.int32),
-            "na": a.sum(axis=1).astype(float), "sa": a @ v, "sa2": a @ (v * v),
-            "nb": b.sum(axis=1).astype(float), "sb": b @ v, "sb2": b @ (v * v),
-            "u": (b * (below + a / 2.0)).sum(axis=1).astype(float),
+            "na": na, "sa": sa, "sa2": sa2, "nb": nb, "sb": sb, "sb2": sb2, "u": u,
         })
     return run
 
@@ -65,14 +66,9 @@ def aa_calibration(samples: DataFrame, splits: int = SPLITS, seed: int = resampl
         sizes.select(*GROUP), GROUP, "left_semi")
     t = F.col("c").cast("double")
     ties = counts.groupBy(*GROUP).agg(F.sum(t * t * t - t).alias("tie_term"))
-    blocked = resampling.range_blocks(counts, GROUP, block_target).withColumn(
-        "bkey", F.xxhash64(F.lit(seed), F.lit("aa:block"), "experiment", "metric", "block"))
-    block_sizes = blocked.groupBy(*GROUP, "block").agg(F.sum("c").alias("size")).join(
-        sizes.select(*GROUP, F.col("n_b").alias("draws")), GROUP).withColumn(
-        "gkey", F.xxhash64(F.lit(seed), F.lit("aa"), "experiment", "metric"))
-    allocs = block_sizes.groupBy(*GROUP).applyInPandas(
-        resampling._level1("hypergeometric", splits, seed, GROUP),
-        "experiment string, metric string, block int, alloc array<bigint>")
+    draws = sizes.select(*GROUP, F.col("n_b").alias("draws"))
+    blocked, allocs = resampling.allocated_blocks(
+        counts, GROUP, draws, "hypergeometric", splits, seed, "aa", block_target, resampling.range_blocks)
     schema = ("experiment string, metric string, block int, split int, na double, sa double, sa2 double, "
               "nb double, sb double, sb2 double, u double")
     parts = blocked.groupBy(*GROUP, "block").cogroup(allocs.groupBy(*GROUP, "block")).applyInPandas(
