@@ -19,7 +19,7 @@ def data_quality(snapshots: DataFrame, payments: DataFrame, dedup: DataFrame, cl
     Global checks: bad_payload, unflagged, duplicate_insert_id, debounced.
     Per experiment: switched and partly_unassigned users.
     """
-    flags = flags_column(F.col("ampl_user_data"))
+    flags = flags_column(F.col("ampl_user_data"), "exp")
     snap = snapshots.select(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(payload_problem(F.col("ampl_user_data")).isNotNull()).alias("bad"),

@@ -46,3 +46,9 @@ def test_quarantine_equals_null_flags(spark, data_dir):
     bad = cleaning.payload_validation(snaps).select("file_name", "line_no")
     null = cleaning.parse_flags(snaps).where(F.col("flags").isNull()).select("file_name", "line_no")
     assert bad.exceptAll(null).count() == 0 and null.exceptAll(bad).count() == 0
+
+
+def test_only_keys_with_a_prefix(spark):
+    df = spark.createDataFrame([(c,) for c, _ in CASES], "ampl_user_data string")
+    got = [None if r.flags is None else dict(r.flags) for r in with_flags(df, prefix="exp").collect()]
+    assert got == [e if e is None else {k: v for k, v in e.items() if k.startswith("exp")} for _, e in CASES]
