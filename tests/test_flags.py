@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ablift.functions.flags import payload_problem, with_flags
+from ablift.functions.flags import flags_column, is_plain, payload_problem, reader_flags, with_flags
 from flag_rule import parse_payload
 
 # Payloads are made up for the test.
@@ -52,3 +52,18 @@ def test_only_keys_with_a_prefix(spark):
     df = spark.createDataFrame([(c,) for c, _ in CASES], "ampl_user_data string")
     got = [None if r.flags is None else dict(r.flags) for r in with_flags(df, prefix="exp").collect()]
     assert got == [e if e is None else {k: v for k, v in e.items() if k.startswith("exp")} for _, e in CASES]
+
+
+def test_plain_payloads_need_no_reader(spark):
+    # Made up for the test: what the patterns read themselves, and what looks much like it.
+    plain = ["{'exp': '+5'}", "{'exp': '--5'}", "{'exp': ' 12 '}", "{'exp': '1 2'}", "{'exp': -0.5, 'b': 0}", "{'exp': 0.999999999999999}",
+             "{'exp$$': 1, '$exp': 0, 'exp_b': '2'}", "{'a':'x', ':b': 1}", "{'$$': 1,'':2}", "{'exp_a': 'b', 'exp_b': 'exp_c', 'exp_c$d$': 3}",
+             "{'exp': '007', 'expo': '000'}", "{'x': 'exp', 'expo': null}", "{'exp': '', 'exp_b': '-', 'exp_c': '-7', 'exp_d': '1.0'}"]
+    other = ["{}", "{'a':1,}", "{'exp': 007}", "{'exp': 1}\n", "{'exp': 'x\ty'}", "{'exp': 1.0e5}", "{'exp': 1.}", "{'exp': .5}", "{'exp' : 1}",
+             "{'exp': True}", "{'exp': [1], 'exp_b': 0}", "{'exp': 'a\\\\b'}", "{'exp': 1 'b': 2}", "{'exp': 123456789012345678901234567890}"]
+    df = spark.createDataFrame([(t,) for t in plain + other], "p string").coalesce(1)
+    p = F.col("p")
+    rows = df.select(is_plain(p), flags_column(p), reader_flags(p, ""), flags_column(p, "exp"), reader_flags(p, "exp")).collect()
+    assert [r[0] for r in rows] == [True] * len(plain) + [False] * len(other)
+    for text, r in zip(plain + other, rows, strict=True):
+        assert r[1] == r[2] and r[3] == r[4], text
