@@ -74,3 +74,13 @@ def test_verdict_rules(spark):
     assert got == {"all_reject": ("REJECTED", None, False), "keep": ("KEEP_RUNNING", None, False),
                    "pos": ("ACCEPTED", "positive", False), "neg": ("ACCEPTED", "negative", False),
                    "mixed": ("ACCEPTED", "mixed", True), "mixed_underpowered": ("ACCEPTED", "mixed", True)}
+
+
+def test_dates_of_file_names(spark):
+    day = "2025-05-05"
+    cases = {f"a_all_{day}_s000.csv": day, f"a_all_{day}.csv": day, f"a_{day}.csv": None, f"a_all_{day}.csv.gz": None, "a_all_2025-5-05.csv": None,
+             "a_all_2025-02-30.csv": None, f"a_all_ {day}.csv": None, f"a_all_{day}T10.csv": None, "": None, ".csv": None, f"a_b.c_{day}": None}
+    df = spark.createDataFrame([(n,) for n in cases], "file_name string")
+    dated = cleaning.with_file_date(df)
+    assert {r.file_name: r.date and str(r.date) for r in dated.collect()} == cases
+    assert "regexp" not in dated._jdf.queryExecution().toString().lower() and "rlike" not in dated._jdf.queryExecution().toString().lower()

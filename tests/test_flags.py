@@ -67,3 +67,7 @@ def test_plain_payloads_need_no_reader(spark):
     assert [r[0] for r in rows] == [True] * len(plain) + [False] * len(other)
     for text, r in zip(plain + other, rows, strict=True):
         assert r[1] == r[2] and r[3] == r[4], text
+
+
+def test_plain_flags_take_one_pass():
+    assert str(flags_column(F.col("p"), "exp")).count("regexp_extract_all") == 1
