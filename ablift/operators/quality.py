@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ablift.functions import files
-from ablift.functions.flags import experiment_flags, flags_column, payload_problem
+from ablift.functions.flags import experiment_flags
 from ablift.operators.assignment import PARTLY_UNASSIGNED, SWITCHED
 
 LANDING_ROOT = "/landing/abtest/"
 
 
-def data_quality(snapshots: DataFrame, payments: DataFrame, dedup: DataFrame, clean: DataFrame,
+def data_quality(parsed: DataFrame, payments: DataFrame, dedup: DataFrame, clean: DataFrame,
                  experiments: DataFrame, assign: DataFrame) -> DataFrame:
     """(check, experiment, n_rows) for every check; 0 when nothing is found.
 
+    ``parsed`` holds the experiment flags of every snapshot row, null where the payload is no JSON object.
     Global checks: bad_payload, unflagged, duplicate_insert_id, debounced.
     Per experiment: switched and partly_unassigned users.
     """
-    flags = flags_column(F.col("ampl_user_data"), "exp")
-    snap = snapshots.select(
+    snap = parsed.select(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(payload_problem(F.col("ampl_user_data")).isNotNull()).alias("bad"),
-        F.count_if(F.coalesce(F.size(experiment_flags(flags)) > 0, F.lit(False))).alias("flagged"),
+        F.count_if(F.col("flags").isNull()).alias("bad"),
+        F.count_if(F.coalesce(F.size(experiment_flags(F.col("flags"))) > 0, F.lit(False))).alias("flagged"),
     )
     snap_rows = snap.select(F.inline(F.array(
         F.struct(F.lit("bad_payload").alias("check"), F.col("bad").alias("n")),

@@ -45,11 +45,13 @@ KEYS = dict.fromkeys(RAW, LINE) | {name: key for name, (_, key) in STAGES.items(
 
 def write_results(load: Load, out: str, strict: bool = False) -> DataFrame:
     """Write every table from the quarantine to the evidence; returns the verdicts."""
+    parsed = load.store_flags()
+    load.payments_dedup = load.payments_dedup.checkpoint()
     for name, (stage, _) in STAGES.items():
         setattr(load, stage, write_table(getattr(load, stage), out, name))
         if strict and name == "quarantine" and not load.quarantine.isEmpty():
             raise ValueError("payloads could not be parsed; see the quarantine table")
-    write_table(quality.data_quality(load.snapshots, load.payments, load.payments_dedup, load.payments_clean,
+    write_table(quality.data_quality(parsed, load.payments, load.payments_dedup, load.payments_clean,
                                      load.experiments, load.assignments), out, "data_quality")
     results = write_table(analyze(Analysis(load.user_metrics, load.min_effects())), out, "test_results")
     verdicts = write_table(decisions.experiment_verdict(results), out, "verdicts")

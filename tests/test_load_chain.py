@@ -93,6 +93,12 @@ def test_rows_of_the_load(spark, folder, name):
     assert len(got) == len(want) and all(row in got for row in want)
 
 
+@pytest.mark.parametrize("name", ["data_quality", "encode_arm", "revenue_reconciliation"])
+def test_payloads_are_parsed_once(spark, folder, name):
+    # What is left to run reads stored flags, not the payloads again.
+    assert "ampl_user_data" not in getattr(jobs, name)(spark, folder)._jdf.queryExecution().toString()
+
+
 def test_metric_columns(spark, folder):
     for name, values in (("metric_arpu", {1: 3.75, 2: 5}), ("metric_messages", {1: 7, 2: 0}), ("metric_retention", {1: 1, 2: 0})):
         rows = getattr(jobs, name)(spark, folder).collect()
