@@ -61,7 +61,7 @@ def familywise_test(samples: DataFrame, alpha: float = ALPHA, replicates: int =
     blocked, allocs = resampling.allocated_blocks(
         profiles.join(draws.select("experiment"), "experiment", "left_semi"), ["experiment"], draws, "hypergeometric", replicates, seed, "family", block_target)
     keys = ["experiment", "block"]
-    sums = blocked.groupBy(*keys).cogroup(allocs.groupBy(*keys)).applyInPandas(
+    sums = resampling.dealt(blocked, keys).groupBy(*keys).cogroup(resampling.dealt(allocs, keys).groupBy(*keys)).applyInPandas(
         _sum_profiles(replicates, seed), "experiment string, metric string, replicate int, s double").groupBy(*GROUP, "replicate").agg(F.sum("s").alias("s"))
     under_null = F.abs(F.col("s") / F.col("n_b") - (F.col("total") - F.col("s")) / F.col("n_a")) / F.col("spread")
     greatest = sums.join(observed, GROUP).groupBy("experiment", "replicate").agg(F.max(under_null).alias("greatest"))

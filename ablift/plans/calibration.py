@@ -71,7 +71,8 @@ def aa_calibration(samples: DataFrame, splits: int = SPLITS, seed: int = resampl
         counts, GROUP, draws, "hypergeometric", splits, seed, "aa", block_target, resampling.range_blocks)
     schema = ("experiment string, metric string, block int, split int, na double, sa double, sa2 double, "
               "nb double, sb double, sb2 double, u double")
-    parts = blocked.groupBy(*GROUP, "block").cogroup(allocs.groupBy(*GROUP, "block")).applyInPandas(
+    keys = [*GROUP, "block"]
+    parts = resampling.dealt(blocked, keys).groupBy(*keys).cogroup(resampling.dealt(allocs, keys).groupBy(*keys)).applyInPandas(
         _split_block(splits, seed), schema)
     before = Window.partitionBy(*GROUP, "split").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("prefix_a", F.coalesce(F.sum("na").over(before), F.lit(0.0)))

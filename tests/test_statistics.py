@@ -155,3 +155,12 @@ def test_sampled_permutations(spark, block_target, monkeypatch):
         pooled, r = np.concatenate(arms), got[name]
         sd = math.sqrt(pooled.var(ddof=1) * sum(1 / len(x) for x in arms))
         assert r.n == 3000 and not r.e and abs(r.m) < 5 * sd / math.sqrt(3000) and r.s == pytest.approx(sd, rel=0.07)
+
+
+def test_costly_rows_go_to_several_tasks(spark):
+    assert resampling.dealt(spark.range(8), ["id"]).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a12_bootstrap_does_not_depend_on_blocks(spark, known):
+    whole, cut = ({r.replicate: r.value for r in resampling.a12_bootstrap(known, 200, block_target=size).collect()} for size in (20_000, 2))
+    assert len(whole) > 150 and cut == pytest.approx(whole, abs=1e-12)
